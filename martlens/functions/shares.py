@@ -62,15 +62,15 @@ CREATE OR REPLACE TEMPORARY FUNCTION city_remark(
 RETURNS STRING
 RETURN array_join(array(
   concat(first_label, ':',
-         cast(floor(cast(first_count AS DOUBLE) / cast(total AS DOUBLE) * 1000.0 + 0.5) / 10.0 AS STRING), '%'),
+         cast(floor(cast(first_count AS DOUBLE) / cast(total AS DOUBLE) * 1000.0D + 0.5D) / 10.0D AS STRING), '%'),
   CASE WHEN second_label IS NOT NULL THEN
     concat(second_label, ':',
-           cast(floor(cast(second_count AS DOUBLE) / cast(total AS DOUBLE) * 1000.0 + 0.5) / 10.0 AS STRING), '%')
+           cast(floor(cast(second_count AS DOUBLE) / cast(total AS DOUBLE) * 1000.0D + 0.5D) / 10.0D AS STRING), '%')
   END,
   CASE WHEN n_labels > 2 THEN
-    concat('其他', ':', cast(floor((100.0
-        - floor(cast(first_count AS DOUBLE) / cast(total AS DOUBLE) * 1000.0 + 0.5) / 10.0
-        - floor(cast(second_count AS DOUBLE) / cast(total AS DOUBLE) * 1000.0 + 0.5) / 10.0) * 10.0 + 0.5) / 10.0
+    concat('其他', ':', cast(floor((100.0D
+        - floor(cast(first_count AS DOUBLE) / cast(total AS DOUBLE) * 1000.0D + 0.5D) / 10.0D
+        - floor(cast(second_count AS DOUBLE) / cast(total AS DOUBLE) * 1000.0D + 0.5D) / 10.0D) * 10.0D + 0.5D) / 10.0D
       AS STRING), '%')
   END), ',')
 """
