@@ -121,9 +121,14 @@ def listed_users(blacklist: DataFrame) -> DataFrame:
     return blacklist.select("user_id").where(F.col("user_id").isNotNull()).distinct()
 
 
-def drop_listed_users(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Clicks whose user id is not on ``blacklist`` (exact text, no trimming)."""
-    return clicks.join(broadcast_if_small(listed_users(blacklist)), "user_id", "left_anti")
+def drop_listed_users(clicks: DataFrame, blacklist: DataFrame, check_size: bool = True) -> DataFrame:
+    """Clicks whose user id is not on ``blacklist`` (exact text, no trimming).
+
+    With ``check_size`` the list is broadcast after a bounded count proves it
+    small; without, the planner decides from file sizes and runtime stats.
+    """
+    listed = listed_users(blacklist)
+    return clicks.join(broadcast_if_small(listed) if check_size else listed, "user_id", "left_anti")
 
 
 def ban_events(

@@ -27,11 +27,16 @@ def _is_set(value) -> bool:
 
 
 def date_condition(start_date: str | None, end_date: str | None, col: str = "date") -> Column:
-    cond = F.lit(True)
+    conds = []
     if _is_set(start_date):
-        cond = cond & (F.col(col) >= F.lit(start_date))
+        conds.append(F.col(col) >= F.lit(start_date))
     if _is_set(end_date):
-        cond = cond & (F.col(col) <= F.lit(end_date))
+        conds.append(F.col(col) <= F.lit(end_date))
+    if not conds:
+        return F.lit(True)
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = cond & c
     return cond
 
 
@@ -45,18 +50,23 @@ def filter_dates(
 
 
 def age_condition(start_age: int | None, end_age: int | None, legacy: bool = False) -> Column:
-    """Inclusive age bounds; a NULL age fails any set bound.
+    """Inclusive age bounds; a NULL age fails any set bound (the filter drops NULL).
 
     ``legacy=True`` reproduces the original selection, where the upper bound
     also acts as a lower bound (20 and 50 keep ages of 50 and up).
     """
-    cond = F.lit(True)
+    conds = []
     if _is_set(start_age):
-        cond = cond & (F.col("age") >= F.lit(int(start_age)))
+        conds.append(F.col("age") >= F.lit(int(start_age)))
     if _is_set(end_age):
         bound = F.lit(int(end_age))
-        cond = cond & ((F.col("age") >= bound) if legacy else (F.col("age") <= bound))
-    return F.coalesce(cond, F.lit(False))
+        conds.append((F.col("age") >= bound) if legacy else (F.col("age") <= bound))
+    if not conds:
+        return F.lit(True)
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = cond & c
+    return cond
 
 
 def filter_ages(
