@@ -25,6 +25,7 @@ def _log(spark, batches):
     return spark.createDataFrame(rows, ADS_LOG)
 
 
+# Made-up click lines for the test: (arrival batch, line, copies).
 FEEDBACK = [
     (0, f"{DAY26} 华北 北京 1 1", 2),
     (0, f"{DAY26} 华北 天津 2 1", 2),
