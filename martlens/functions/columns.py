@@ -31,9 +31,10 @@ def event_day(millis: Column | str) -> Column:
 
 
 def arrival_batch(ts: Column | str, batch_micros: int = BATCH_MICROS) -> Column:
-    """Arrival batch number: floor(epoch microseconds / batch length)."""
+    """Arrival batch number: floor(epoch microseconds / batch length), in exact integer steps."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(t) / F.lit(batch_micros)).cast("long")
+    micros = F.unix_micros(t)
+    return ((micros - F.pmod(micros, F.lit(batch_micros))) / F.lit(batch_micros)).cast("long")
 
 
 def utc_day(ts: Column | str) -> Column:

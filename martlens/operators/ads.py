@@ -41,8 +41,12 @@ BAD_TIME = "bad_time"
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per (kafka_partition, kafka_offset): a redelivered record counts once."""
-    return log.dropDuplicates(RECORD_KEY)
+    """One row per (kafka_partition, kafka_offset): a redelivered record counts once.
+
+    Copies are equal in every column, so a plain ``distinct`` (a hash
+    aggregate with no buffers) removes them.
+    """
+    return log.distinct()
 
 
 def _split_fields(log: DataFrame) -> DataFrame:
@@ -97,13 +101,18 @@ def reject_lines(log: DataFrame) -> DataFrame:
 
 
 def parse_ads_log(log: DataFrame) -> DataFrame:
-    """Distinct valid clicks of a stored log, with arrival time and batch."""
-    return parse_lines(distinct_records(log))
+    """Distinct valid clicks of a stored log, with arrival time and batch.
+
+    Copies of a record are equal in every column, so lines are parsed first
+    and the typed rows deduplicated with a hash aggregate: the shuffle
+    carries the parsed fields, not the raw lines and their junk tails.
+    """
+    return parse_lines(log).distinct()
 
 
 def ads_log_rejects(log: DataFrame) -> DataFrame:
     """Distinct unparseable records of a stored log, with the reason."""
-    return reject_lines(distinct_records(log))
+    return reject_lines(log).distinct()
 
 
 def daily_user_ad_clicks(clicks: DataFrame) -> DataFrame:

@@ -22,6 +22,12 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def count_at_most(df: DataFrame, max_rows: int) -> int | None:
+    """The row count of ``df`` when it is at most ``max_rows``, else None."""
+    n = df.limit(max_rows + 1).count()
+    return n if n <= max_rows else None
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is proven within ``max_rows``."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from martlens.functions.conditions import parse_conditions
 from martlens.operators.categories import category_counts, ranking_order
-from martlens.operators.joins import broadcast_if_small
+from martlens.operators.joins import count_at_most
 from martlens.operators.ranking import top_n_per_group
 from martlens.operators.sessions import next_page, page_flow_from_steps
 
-# Requests, dates and ages are broadcast only within this many rows.
+# Requests, distinct dates and distinct ages are broadcast only within this
+# many rows each; request pairs only within PAIR_ROWS (a product of counts).
 SMALL_ROWS = 100_000
+PAIR_ROWS = 1_000_000
 
 
 def _date_ok(date: Column, start: Column, end: Column) -> Column:
@@ -33,36 +35,41 @@ def _age_ok(age: Column, start: Column, end: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def request_dates(requests: DataFrame, dates: DataFrame) -> DataFrame:
-    """(request_id, date) for every distinct date value inside a request's bounds."""
-    d = broadcast_if_small(dates.select("date").distinct(), SMALL_ROWS)
-    cond = _date_ok(d["date"], requests["start_date"], requests["end_date"])
-    return requests.select("request_id", "start_date", "end_date").join(d, cond, "inner").select(
-        "request_id", "date"
-    )
-
-
-def request_ages(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """(request_id, age) for every distinct age, NULL included, inside a request's bounds."""
-    a = broadcast_if_small(users.select("age").distinct(), SMALL_ROWS)
-    cond = _age_ok(a["age"], requests["start_age"], requests["end_age"])
-    return requests.select("request_id", "start_age", "end_age").join(a, cond, "inner").select(
-        "request_id", "age"
-    )
+def _bounded(df: DataFrame, n: int | None, other: int | None, limit: int) -> DataFrame:
+    """Broadcast ``df`` when its proven size bound ``n * other`` is within ``limit``."""
+    if n is not None and other is not None and n * other <= limit:
+        return F.broadcast(df)
+    return df
 
 
 def _cohort_keys(
-    requests: DataFrame, rows: DataFrame, users: DataFrame
+    requests: DataFrame, actions: DataFrame, users: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """(request_id, date) and (request_id, user_id) keys of each request's cohort."""
-    req = broadcast_if_small(requests, SMALL_ROWS)
-    dates = request_dates(req, rows)
-    ages = request_ages(req, users)
+    """(request_id, date) and (request_id, user_id) keys of each request's cohort.
+
+    Each request is paired with the distinct date values and ages it admits:
+    non-equi joins between small tables whose sizes are counted with a
+    bound. The large tables then meet these pairs only in equi-joins.
+    """
+    n_req = count_at_most(requests, SMALL_ROWS)
+    date_values = actions.select("date").distinct()
+    age_values = users.select("age").distinct()
+    n_dates = count_at_most(date_values, SMALL_ROWS)
+    n_ages = count_at_most(age_values, SMALL_ROWS)
+    req = _bounded(requests, n_req, 1, SMALL_ROWS)
+    d = _bounded(date_values, n_dates, 1, SMALL_ROWS)
+    a = _bounded(age_values, n_ages, 1, SMALL_ROWS)
+    dates = req.select("request_id", "start_date", "end_date").join(
+        d, _date_ok(d["date"], req["start_date"], req["end_date"]), "inner"
+    ).select("request_id", "date")
+    ages = req.select("request_id", "start_age", "end_age").join(
+        a, _age_ok(a["age"], req["start_age"], req["end_age"]), "inner"
+    ).select("request_id", "age")
     people = users.select("user_id", "age")
-    admitted = people.join(broadcast_if_small(ages, SMALL_ROWS), people["age"].eqNullSafe(ages["age"])).select(
-        "request_id", "user_id"
-    )
-    return dates, admitted
+    admitted = people.join(
+        _bounded(ages, n_req, n_ages, PAIR_ROWS), people["age"].eqNullSafe(ages["age"])
+    ).select("request_id", "user_id")
+    return _bounded(dates, n_req, n_dates, PAIR_ROWS), admitted
 
 
 def category_reports_per_request(
@@ -71,8 +78,8 @@ def category_reports_per_request(
     """The top-n category ranking of every request over its own date and age cohort."""
     conds = parse_conditions(requests)
     per_user_day = category_counts(actions, by=("date", "user_id"))
-    dates, admitted = _cohort_keys(conds, per_user_day, users)
-    cohort = per_user_day.join(broadcast_if_small(dates, SMALL_ROWS), "date").join(
+    dates, admitted = _cohort_keys(conds, actions, users)
+    cohort = per_user_day.join(dates, "date").join(
         admitted, ["request_id", "user_id"]
     )
     counts = cohort.groupBy("request_id", "category_id").agg(
@@ -88,8 +95,8 @@ def page_flow_per_request(requests: DataFrame, actions: DataFrame, users: DataFr
     """Page-path conversion rates of every request with a target flow, over its cohort."""
     conds = parse_conditions(requests).where(F.col("target_page_flow").isNotNull())
     rows = actions.select("date", "user_id", "session_id", "action_time", "page_id")
-    dates, admitted = _cohort_keys(conds, rows, users)
-    cohort = rows.join(broadcast_if_small(dates, SMALL_ROWS), "date").join(admitted, ["request_id", "user_id"])
+    dates, admitted = _cohort_keys(conds, actions, users)
+    cohort = rows.join(dates, "date").join(admitted, ["request_id", "user_id"])
     flows = conds.select(
         "request_id", F.posexplode(F.transform("target_page_flow", lambda p: p.cast("long"))).alias("i", "page")
     )
@@ -104,8 +111,6 @@ def page_flow_per_request(requests: DataFrame, actions: DataFrame, users: DataFr
         )
     )
     flow_pages = flows.select("request_id", F.col("page").alias("page_id")).distinct()
-    steps = next_page(cohort, by=("request_id",)).join(
-        broadcast_if_small(flow_pages, SMALL_ROWS), ["request_id", "page_id"], "left_semi"
-    )
+    steps = next_page(cohort, by=("request_id",)).join(flow_pages, ["request_id", "page_id"], "left_semi")
     out = page_flow_from_steps(steps, pairs, ("request_id",))
     return out.select("request_id", "position", "from_page", "to_page", "visits", "jumps", "rate")

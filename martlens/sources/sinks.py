@@ -59,12 +59,16 @@ def read_appended(spark: SparkSession, target: str, schema: T.StructType) -> Dat
 
 
 def write_batch(df: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as the partition of ``batch_id`` in ``store``, replacing an earlier attempt."""
+    """Write ``df`` as the partition of ``batch_id`` in ``store``, replacing an earlier attempt.
+
+    ``partition_by`` columns come first in the folder layout, so readers that
+    need a few of their values (the days a batch touched) prune the rest.
+    """
     out = df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL, *partition_by)
+        .partitionBy(*partition_by, BATCH_COL)
         .parquet(store)
     )
 
@@ -72,7 +76,7 @@ def write_batch(df: DataFrame, store: str, batch_id: int, partition_by: Sequence
 def store_schema(schema: T.StructType, partition_by: Sequence[str] = ()) -> T.StructType:
     fields = [f for f in schema.fields if f.name not in partition_by]
     parts = [f for f in schema.fields if f.name in partition_by]
-    return T.StructType(fields + [T.StructField(BATCH_COL, T.LongType())] + parts)
+    return T.StructType(fields + parts + [T.StructField(BATCH_COL, T.LongType())])
 
 
 def init_store(spark: SparkSession, store: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
@@ -90,6 +94,7 @@ def read_store(
 ) -> DataFrame:
     """All partitions of ``store`` (only those before ``before_batch`` when given)."""
     df = spark.read.schema(store_schema(schema, partition_by)).parquet(store)
+    df = df.select(*schema.fieldNames(), BATCH_COL)
     if before_batch is not None:
         df = df.where(F.col(BATCH_COL) < F.lit(int(before_batch)))
     return df
