@@ -88,19 +88,60 @@ def ranking_order() -> list[Column]:
     ]
 
 
+def rank_categories(counts: DataFrame, n: int = 10) -> DataFrame:
+    """The n categories of ``counts`` with most clicks, then orders, then payments."""
+    ranked = top_n(counts, ranking_order(), n)
+    return ranked.select("rank", "category_id", "click_count", "order_count", "pay_count")
+
+
 def top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
     """The n categories with most clicks, then orders, then payments; rank 1..n."""
-    ranked = top_n(category_counts(actions), ranking_order(), n)
-    return ranked.select("rank", "category_id", "click_count", "order_count", "pay_count")
+    return rank_categories(category_counts(actions), n)
 
 
-def top_categories_per_day(actions: DataFrame, n: int = 10) -> DataFrame:
-    """The category ranking computed separately for each date value."""
-    counts = category_counts(actions, by=("date",))
+def rank_categories_per_day(counts: DataFrame, n: int = 10) -> DataFrame:
     ranked = top_n_per_group(counts, ["date"], ranking_order(), n)
     return ranked.select("date", "rank", "category_id", "click_count", "order_count", "pay_count")
 
 
+def top_categories_per_day(actions: DataFrame, n: int = 10) -> DataFrame:
+    """The category ranking computed separately for each date value."""
+    return rank_categories_per_day(category_counts(actions, by=("date",)), n)
+
+
+def cohort_category_counts(actions: DataFrame, users: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Category counts over the actions of ``users``, reduced per user before the join.
+
+    Joining per-user counts instead of raw actions keeps the join input to
+    one row per (user, category) and removes the skew of a hot user, whose
+    rows are combined map-side. A user listed twice still doubles its counts.
+    """
+    per_user = category_counts(actions, by=(*by, "user_id"))
+    joined = per_user.join(users.select("user_id"), "user_id", "inner")
+    return joined.groupBy(*by, "category_id").agg(
+        F.sum("click_count").cast("long").alias("click_count"),
+        F.sum("order_count").cast("long").alias("order_count"),
+        F.sum("pay_count").cast("long").alias("pay_count"),
+    )
+
+
+def cohort_top_sessions(
+    actions: DataFrame, users: DataFrame, categories: DataFrame, n: int = 10
+) -> DataFrame:
+    """Top sessions per listed category over the actions of ``users``, reduced before the join."""
+    ids = F.broadcast(categories.select(F.col("category_id").alias("click_category_id")).distinct())
+    clicks = actions.where(is_click()).join(ids, "click_category_id", "left_semi")
+    per_user = clicks.groupBy(F.col("click_category_id").alias("category_id"), "session_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    joined = per_user.join(users.select("user_id"), "user_id", "inner")
+    counts = joined.groupBy("category_id", "session_id").agg(F.sum("n").cast("long").alias("click_count"))
+    ranked = top_n_per_group(
+        counts, ["category_id"], [F.col("click_count").desc(), F.col("session_id").asc()], n
+    )
+    return ranked.select("category_id", "session_id", "click_count")
+
+
 def session_category_clicks(actions: DataFrame) -> DataFrame:
     """Click rows per (category, session); session ids kept whole."""
     return (

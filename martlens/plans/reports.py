@@ -9,19 +9,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlens.functions.shares import register_city_remark
-from martlens.operators.categories import top_categories, top_sessions
+from martlens.operators.categories import cohort_category_counts, cohort_top_sessions, rank_categories
 from martlens.operators.cohort import (
     DEFAULT_END_AGE,
     DEFAULT_END_DATE,
     DEFAULT_START_AGE,
     DEFAULT_START_DATE,
-    cohort_actions,
+    filter_ages,
+    filter_dates,
 )
 from martlens.sources.sinks import append_rows
 
@@ -51,9 +51,6 @@ AREA_REPORT = T.StructType(
     ]
 )
 
-# Columns of the cohort the two category reports read.
-_COHORT_COLUMNS = ["session_id", "click_category_id", "order_category_ids", "pay_category_ids"]
-
 
 def new_task_id() -> str:
     """One id per run, shared by every row the run writes."""
@@ -76,28 +73,25 @@ def category_report_job(
 ) -> DataFrame:
     """Top-n categories of a cohort and the top-n sessions of each, under one task id.
 
-    The pruned cohort is persisted because both reports read it. The category
-    rows are appended first and read back, and the session report ranks
-    sessions of exactly the stored categories. Returns the stored category
-    rows of this run.
+    Both reports reduce actions per user before joining the cohort's users,
+    so the hot users cost a few rows each. The category rows are appended
+    first and read back, and the session report ranks sessions of exactly the
+    stored categories. Returns the stored category rows of this run.
     """
     task = task_id or new_task_id()
-    cohort = cohort_actions(actions, users, start_date, end_date, start_age, end_age, legacy_ages)
-    cohort = cohort.select(*_COHORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        top = top_categories(cohort, n).select(
-            F.lit(task).alias("task_id"), "category_id", "click_count", "order_count", "pay_count"
-        )
-        append_rows(top, category_target, table="category_top10")
-        stored = read_report(spark, category_target, CATEGORY_REPORT, "category_top10").where(
-            F.col("task_id") == F.lit(task)
-        )
-        sessions = top_sessions(cohort, stored, n).select(
-            F.lit(task).alias("task_id"), "category_id", "session_id", "click_count"
-        )
-        append_rows(sessions, session_target, table="top10_cid_top10_sid_count")
-    finally:
-        cohort.unpersist()
+    acts = filter_dates(actions, start_date, end_date)
+    people = filter_ages(users, start_age, end_age, legacy_ages)
+    top = rank_categories(cohort_category_counts(acts, people), n).select(
+        F.lit(task).alias("task_id"), "category_id", "click_count", "order_count", "pay_count"
+    )
+    append_rows(top, category_target, table="category_top10")
+    stored = read_report(spark, category_target, CATEGORY_REPORT, "category_top10").where(
+        F.col("task_id") == F.lit(task)
+    )
+    sessions = cohort_top_sessions(acts, people, stored, n).select(
+        F.lit(task).alias("task_id"), "category_id", "session_id", "click_count"
+    )
+    append_rows(sessions, session_target, table="top10_cid_top10_sid_count")
     return stored
 
 

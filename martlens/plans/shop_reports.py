@@ -68,16 +68,33 @@ def category_action_counts(spark: SparkSession, root: str) -> DataFrame:
     return cat.category_counts(_actions(spark, root))
 
 
+def _cohort_parts(spark: SparkSession, root: str, legacy: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Date-bounded actions and age-bounded users, not yet joined."""
+    return coh.filter_dates(_actions(spark, root)), coh.filter_ages(_users(spark, root), legacy=legacy)
+
+
+def _top_categories(spark: SparkSession, root: str, legacy: bool) -> DataFrame:
+    actions, users = _cohort_parts(spark, root, legacy)
+    return cat.rank_categories(cat.cohort_category_counts(actions, users))
+
+
+def _top_sessions(spark: SparkSession, root: str, legacy: bool) -> DataFrame:
+    actions, users = _cohort_parts(spark, root, legacy)
+    top = cat.rank_categories(cat.cohort_category_counts(actions, users))
+    return cat.cohort_top_sessions(actions, users, top)
+
+
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
-    return cat.top_categories(_cohort(spark, root))
+    return _top_categories(spark, root, legacy=False)
 
 
 def top_categories_legacy_ages(spark: SparkSession, root: str) -> DataFrame:
-    return cat.top_categories(_cohort(spark, root, legacy=True))
+    return _top_categories(spark, root, legacy=True)
 
 
 def top_categories_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return cat.top_categories_per_day(_cohort(spark, root))
+    actions, users = _cohort_parts(spark, root)
+    return cat.rank_categories_per_day(cat.cohort_category_counts(actions, users, by=("date",)))
 
 
 def session_category_clicks(spark: SparkSession, root: str) -> DataFrame:
@@ -85,13 +102,11 @@ def session_category_clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_sessions_per_category(spark: SparkSession, root: str) -> DataFrame:
-    cohort = _cohort(spark, root)
-    return cat.top_sessions(cohort, cat.top_categories(cohort))
+    return _top_sessions(spark, root, legacy=False)
 
 
 def top_sessions_legacy_ages(spark: SparkSession, root: str) -> DataFrame:
-    cohort = _cohort(spark, root, legacy=True)
-    return cat.top_sessions(cohort, cat.top_categories(cohort))
+    return _top_sessions(spark, root, legacy=True)
 
 
 def category_funnel_rates(spark: SparkSession, root: str) -> DataFrame:
