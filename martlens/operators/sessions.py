@@ -40,14 +40,38 @@ def flow_pairs(flow: Sequence[int]) -> list[tuple[int, int, int]]:
     return [(i + 1, pages[i], pages[i + 1]) for i in range(len(pages) - 1)]
 
 
+# Characters of action_time that name its hour bucket ("yyyy-MM-dd HH").
+HOUR_PREFIX = 13
+
+
 def next_page(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each action with the page of the next action in its session.
 
     Sessions are ordered by action time, then page; repeated rows are
-    separate actions.
+    separate actions. A very long session is not sorted in one task: the
+    ordering runs per (session, hour of action_time), and the last action of
+    each hour takes the first page of the session's next active hour. The
+    hour is a prefix of the sort key, so the result equals one ordering of
+    the whole session.
     """
-    w = Window.partitionBy(*by, "session_id").orderBy("action_time", "page_id")
-    return actions.select(*by, "session_id", "page_id", F.lead("page_id").over(w).alias("next_page_id"))
+    keys = [*by, "session_id"]
+    rows = actions.select(*keys, "action_time", "page_id").withColumn(
+        "hour", F.substring("action_time", 1, HOUR_PREFIX)
+    )
+    in_hour = Window.partitionBy(*keys, "hour").orderBy("action_time", "page_id")
+    stepped = rows.withColumn("next_in_hour", F.lead("page_id").over(in_hour))
+    firsts = rows.groupBy(*keys, "hour").agg(
+        F.min(F.struct("action_time", "page_id")).getField("page_id").alias("first_page")
+    )
+    following = firsts.withColumn(
+        "next_hour_page", F.lead("first_page").over(Window.partitionBy(*keys).orderBy("hour"))
+    ).select(*keys, "hour", "next_hour_page")
+    joined = stepped.join(following, [*keys, "hour"], "left")
+    return joined.select(
+        *keys,
+        "page_id",
+        F.coalesce(F.col("next_in_hour"), F.col("next_hour_page")).alias("next_page_id"),
+    )
 
 
 def page_flow_from_steps(
