@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,8 +93,17 @@ def read_store(
     before_batch: int | None = None,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """All partitions of ``store`` (only those before ``before_batch`` when given)."""
-    df = spark.read.schema(store_schema(schema, partition_by)).parquet(store)
+    """All partitions of ``store`` (only those before ``before_batch`` when given).
+
+    A store that no batch has written yet reads as empty.
+    """
+    full = store_schema(schema, partition_by)
+    try:
+        df = spark.read.schema(full).parquet(store)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        df = spark.createDataFrame([], full)
     df = df.select(*schema.fieldNames(), BATCH_COL)
     if before_batch is not None:
         df = df.where(F.col(BATCH_COL) < F.lit(int(before_batch)))

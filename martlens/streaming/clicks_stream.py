@@ -43,9 +43,6 @@ def read_records(spark: SparkSession, out: str) -> DataFrame:
 
 def run_parse(spark: SparkSession, records: DataFrame, out: str) -> None:
     """Store typed clicks and, aside, the rejected lines with their reason."""
-    sinks.init_store(spark, f"{out}/clicks", CLICK_STORE)
-    sinks.init_store(spark, f"{out}/rejects", REJECT_STORE)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(ads.reject_lines(batch), f"{out}/rejects", batch_id)
         clicks = ads.parse_lines(batch).select(*CLICK_STORE.fieldNames())
@@ -72,7 +69,6 @@ def run_drop_listed(spark: SparkSession, records: DataFrame, blacklist: DataFram
     """Typed clicks of unlisted users, appended to a Parquet table (stream-static anti-join)."""
     clicks = ads.parse_lines(records).select(*CLICK_STORE.fieldNames())
     kept = clicks.join(ads.listed_users(blacklist), "user_id", "left_anti").select(*CLICK_STORE.fieldNames())
-    sinks.init_store(spark, f"{out}/clicks", CLICK_STORE)
     q = (
         kept.writeStream.format("parquet")
         .option("path", f"{out}/clicks/{sinks.BATCH_COL}=0")
