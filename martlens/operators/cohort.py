@@ -52,8 +52,9 @@ def filter_dates(
 def age_condition(start_age: int | None, end_age: int | None, legacy: bool = False) -> Column:
     """Inclusive age bounds; a NULL age fails any set bound (the filter drops NULL).
 
-    ``legacy=True`` reproduces the original selection, where the upper bound
-    also acts as a lower bound (20 and 50 keep ages of 50 and up).
+    ``legacy=True`` keeps the long-standing report selection, where the upper
+    bound also acts as a lower bound (20 and 50 keep ages of 50 and up), so
+    reports stay comparable with those produced before the bounds were fixed.
     """
     conds = []
     if _is_set(start_age):

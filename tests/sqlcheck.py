@@ -72,7 +72,7 @@ def sql_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[
     return cols, sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=repr)
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
