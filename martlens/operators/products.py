@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlens.functions.shares import UNKNOWN_LABEL
 from martlens.operators.joins import broadcast_if_small, null_safe_join
 from martlens.operators.ranking import dense_top_per_group
 from martlens.operators.shares import label_counts, share_summary
@@ -48,6 +49,23 @@ def product_city_counts(actions: DataFrame, cities: DataFrame, by: Sequence[str]
     return label_counts(clicks, [*by, "area", "product_id"], F.col("city_name"))
 
 
+def cohort_product_city_counts(actions: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
+    """Product clicks per (area, product_id, city label) over the actions of ``users``.
+
+    Clicks are reduced per (user, city, product) before the join to users, so
+    a hot user adds a few rows to the join instead of all of their clicks.
+    """
+    per_user = (
+        product_clicks(actions)
+        .groupBy("user_id", "city_id", F.col("click_product_id").alias("product_id"))
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
+    joined = with_city(per_user.join(users.select("user_id"), "user_id", "inner"), cities)
+    return joined.groupBy(
+        "area", "product_id", F.coalesce(F.col("city_name"), F.lit(UNKNOWN_LABEL)).alias("label")
+    ).agg(F.sum("w").cast("long").alias("n"))
+
+
 def area_product_clicks(city_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Clicks per (by..., area, product) from the per-city counts."""
     return city_counts.groupBy(*by, "area", "product_id").agg(F.sum("n").cast("long").alias("click_count"))

@@ -135,7 +135,9 @@ def area_top_products_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_area_top_products(spark: SparkSession, root: str) -> DataFrame:
-    ranked = prod.area_top_products(_cohort(spark, root), _cities(spark, root), _products(spark, root))
+    actions, users = _cohort_parts(spark, root)
+    counts = prod.cohort_product_city_counts(actions, users, _cities(spark, root))
+    ranked = prod.ranked_area_products(counts, _products(spark, root))
     return ranked.select("area", "product_id", "product_name", "click_count", "rank")
 
 
