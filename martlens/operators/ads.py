@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from martlens.functions.columns import arrival_batch, event_day, ranked_json, utc_day
 from martlens.operators.joins import broadcast_if_small
 from martlens.operators.ranking import top_n_per_group
+from martlens.sources.sinks import key_value_view
 
 DEFAULT_THRESHOLD = 100
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
@@ -286,33 +287,34 @@ def _day_text(day: Column) -> Column:
 
 def click_totals_key_values(totals: DataFrame) -> DataFrame:
     """Totals as hash entries: key ``day_area_city_ad_count``, field ``day:area:city:ad``."""
-    return totals.select(
-        F.lit("day_area_city_ad_count").alias("key"),
-        F.concat_ws(":", _day_text(F.col("day")), "area", "city", "ads_id").alias("field"),
-        F.col("click_count").cast("string").alias("value"),
+    return key_value_view(
+        totals,
+        F.lit("day_area_city_ad_count"),
+        F.concat_ws(":", _day_text(F.col("day")), "area", "city", "ads_id"),
+        F.col("click_count"),
     )
 
 
 def blacklist_key_values(members: DataFrame) -> DataFrame:
     """Blacklist members as entries of the set ``blacklist``."""
-    return members.select(
-        F.lit("blacklist").alias("key"), F.col("user_id").alias("field"), F.lit("").alias("value")
-    )
+    return key_value_view(members, F.lit("blacklist"), F.col("user_id"), F.lit(""))
 
 
 def counter_key_values(counters: DataFrame) -> DataFrame:
     """Counters as hash entries: key ``user_click_ad:<day>``, field ``<user>_<ad>``."""
-    return counters.select(
-        F.concat(F.lit("user_click_ad:"), _day_text(F.col("day"))).alias("key"),
-        F.concat_ws("_", "user_id", "ads_id").alias("field"),
-        F.col("click_count").cast("string").alias("value"),
+    return key_value_view(
+        counters,
+        F.concat(F.lit("user_click_ad:"), _day_text(F.col("day"))),
+        F.concat_ws("_", "user_id", "ads_id"),
+        F.col("click_count"),
     )
 
 
 def ranking_key_values(ranked_json_rows: DataFrame) -> DataFrame:
     """Rankings as hash entries: key ``area_ads_top3:<day>``, field the area."""
-    return ranked_json_rows.select(
-        F.concat(F.lit("area_ads_top3:"), _day_text(F.col("day"))).alias("key"),
-        F.col("area").alias("field"),
-        F.col("top_ads").alias("value"),
+    return key_value_view(
+        ranked_json_rows,
+        F.concat(F.lit("area_ads_top3:"), _day_text(F.col("day"))),
+        F.col("area"),
+        F.col("top_ads"),
     )

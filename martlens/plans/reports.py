@@ -57,6 +57,11 @@ def new_task_id() -> str:
     return str(uuid.uuid4())
 
 
+def with_task_id(df: DataFrame, task_id: str) -> DataFrame:
+    """Stamp every row with the run's id (one literal, not a per-row uuid())."""
+    return df.select(F.lit(task_id).alias("task_id"), *df.columns)
+
+
 def category_report_job(
     spark: SparkSession,
     actions: DataFrame,
@@ -81,16 +86,14 @@ def category_report_job(
     task = task_id or new_task_id()
     acts = filter_dates(actions, start_date, end_date)
     people = filter_ages(users, start_age, end_age, legacy_ages)
-    top = rank_categories(cohort_category_counts(acts, people), n).select(
-        F.lit(task).alias("task_id"), "category_id", "click_count", "order_count", "pay_count"
+    top = with_task_id(
+        rank_categories(cohort_category_counts(acts, people), n).drop("rank"), task
     )
     append_rows(top, category_target, table="category_top10")
     stored = read_report(spark, category_target, CATEGORY_REPORT, "category_top10").where(
         F.col("task_id") == F.lit(task)
     )
-    sessions = cohort_top_sessions(acts, people, stored, n).select(
-        F.lit(task).alias("task_id"), "category_id", "session_id", "click_count"
-    )
+    sessions = with_task_id(cohort_top_sessions(acts, people, stored, n), task)
     append_rows(sessions, session_target, table="top10_cid_top10_sid_count")
     return stored
 

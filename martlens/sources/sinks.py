@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,3 +128,20 @@ def latest_groups(versions: DataFrame, group_keys: Sequence[str]) -> DataFrame:
 def summed_counters(deltas: DataFrame, keys: Sequence[str], count_col: str = "click_count") -> DataFrame:
     """Counters as the sum of every batch's increments."""
     return deltas.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(count_col))
+
+
+def upsert_by_key(updates: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Store the new values of the keys a batch changed; readers take the newest per key."""
+    write_batch(updates, store, batch_id, partition_by)
+
+
+def increment_by_key(deltas: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Store a batch's counter increments; readers sum them per key."""
+    write_batch(deltas, store, batch_id, partition_by)
+
+
+def key_value_view(df: DataFrame, key: Column, field: Column, value: Column) -> DataFrame:
+    """Rows laid out as (key, field, value) text for a key-value serving store."""
+    return df.select(
+        key.cast("string").alias("key"), field.cast("string").alias("field"), value.cast("string").alias("value")
+    )
