@@ -171,17 +171,9 @@ def ban_events(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = per_batch.withColumn("running", F.sum("n").over(w) + start)
-    first = (
-        running.where(F.col("running") >= F.lit(threshold))
-        .groupBy("user_id")
-        .agg(F.min(F.struct("batch", "day", "ads_id")).alias("first"))
-    )
-    return first.select(
-        "user_id",
-        F.col("first.batch").alias("ban_batch"),
-        F.col("first.day").alias("day"),
-        F.col("first.ads_id").alias("ads_id"),
-    )
+    crossed = running.where(F.col("running") >= F.lit(threshold))
+    first = top_n_per_group(crossed, ["user_id"], [F.col("batch"), F.col("day"), F.col("ads_id")], 1, "pos")
+    return first.select("user_id", F.col("batch").alias("ban_batch"), "day", "ads_id")
 
 
 def apply_bans(clicks: DataFrame, bans: DataFrame, lag_batches: int = 0) -> DataFrame:

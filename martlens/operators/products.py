@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlens.functions.shares import UNKNOWN_LABEL
-from martlens.operators.joins import broadcast_if_small, null_safe_join
+from martlens.operators.joins import broadcast_if_small
 from martlens.operators.ranking import dense_top_per_group
 from martlens.operators.shares import label_counts, share_summary
 
@@ -93,18 +93,15 @@ def area_top_products(
 ) -> DataFrame:
     """Each area's top-n products by clicks, named, with rank and city share remark.
 
-    The remark is computed only for the ranked survivors: the per-city counts
-    are semi-joined to them first, so the share window sees a few groups per
-    area rather than every product.
+    One window pass over the per-city counts yields every (area, product)
+    total and remark; the dense ranking then runs on those totals and the
+    names are joined last.
     """
     counts = product_city_counts(actions, cities)
-    ranked = ranked_area_products(counts, products, n)
-    keys = ["area", "product_id"]
-    survivors = ranked.select(*keys).distinct()
-    wanted = null_safe_join(counts, survivors, keys, "left_semi")
-    remarks = share_summary(wanted, keys).drop("total")
-    out = null_safe_join(ranked, remarks, keys, "inner")
-    return out.select("area", "product_id", "product_name", "click_count", "rank", "city_remark")
+    summary = share_summary(counts, ["area", "product_id"], total_col="click_count")
+    ranked = dense_top_per_group(summary, ["area"], [F.col("click_count").desc()], n)
+    named = ranked.join(products.select("product_id", "product_name"), "product_id", "inner")
+    return named.select("area", "product_id", "product_name", "click_count", "rank", "city_remark")
 
 
 def area_top_products_per_day(

@@ -59,10 +59,12 @@ def next_page(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "hour", F.substring("action_time", 1, HOUR_PREFIX)
     )
     in_hour = Window.partitionBy(*keys, "hour").orderBy("action_time", "page_id")
-    stepped = rows.withColumn("next_in_hour", F.lead("page_id").over(in_hour))
-    firsts = rows.groupBy(*keys, "hour").agg(
-        F.min(F.struct("action_time", "page_id")).getField("page_id").alias("first_page")
+    stepped = rows.select(
+        "*",
+        F.lead("page_id").over(in_hour).alias("next_in_hour"),
+        F.row_number().over(in_hour).alias("pos"),
     )
+    firsts = stepped.where(F.col("pos") == 1).select(*keys, "hour", F.col("page_id").alias("first_page"))
     following = firsts.withColumn(
         "next_hour_page", F.lead("first_page").over(Window.partitionBy(*keys).orderBy("hour"))
     ).select(*keys, "hour", "next_hour_page")

@@ -33,27 +33,23 @@ def share_summary(
     """One row per group of ``keys`` with its total and remark, from (keys, label, n) rows.
 
     The two busiest labels come first, ties by label ascending; a remainder
-    appears when a group has three or more labels.
+    appears when a group has three or more labels. A single window pass
+    ranks the labels and yields the group total, the label count and the
+    runner-up (via ``lead``), so no second aggregation is needed.
     """
     order = Window.partitionBy(*keys).orderBy(F.col("n").desc(), F.col("label").asc())
     whole = Window.partitionBy(*keys)
     ranked = counts.select(
         *keys,
-        "label",
-        "n",
+        F.col("label").alias("l1"),
+        F.col("n").alias("n1"),
+        F.lead("label").over(order).alias("l2"),
+        F.lead("n").over(order).alias("n2"),
         F.row_number().over(order).alias("pos"),
-        F.sum("n").over(whole).alias("total"),
-        F.count(F.lit(1)).over(whole).alias("n_labels"),
-    ).where(F.col("pos") <= 2)
-    top = ranked.groupBy(*keys).agg(
-        F.max(F.when(F.col("pos") == 1, F.col("label"))).alias("l1"),
-        F.max(F.when(F.col("pos") == 1, F.col("n"))).alias("n1"),
-        F.max(F.when(F.col("pos") == 2, F.col("label"))).alias("l2"),
-        F.max(F.when(F.col("pos") == 2, F.col("n"))).alias("n2"),
-        F.max("total").cast("long").alias("total"),
-        F.max("n_labels").cast("long").alias("n_labels"),
-    )
-    return top.select(
+        F.sum("n").over(whole).cast("long").alias("total"),
+        F.count(F.lit(1)).over(whole).cast("long").alias("n_labels"),
+    ).where(F.col("pos") == 1)
+    return ranked.select(
         *keys,
         F.col("total").alias(total_col),
         remark(F.col("l1"), F.col("n1"), F.col("l2"), F.col("n2"), F.col("total"), F.col("n_labels")).alias(

@@ -106,8 +106,9 @@ def read_report(spark: SparkSession, target: str, schema: T.StructType, table: s
 
 # Area report as SQL over the views ``report_actions``, ``report_cities`` and
 # ``report_products``, with the ``city_remark`` SQL function. Clicks on real
-# products are counted per (area, product, city) once; ranks are dense and
-# kept up to 3 with ties; names are joined after ranking.
+# products are counted per (area, product, city) once; one window pass gives
+# each (area, product) its total and two busiest cities; ranks are dense and
+# kept up to n with ties; names are joined after ranking.
 AREA_TOP_PRODUCTS_SQL = """
 WITH clicks AS (
   SELECT c.area, a.click_product_id AS product_id, coalesce(c.city_name, 'unknown') AS label
@@ -115,30 +116,25 @@ WITH clicks AS (
   WHERE a.click_product_id > 0
 ), city_counts AS (
   SELECT area, product_id, label, count(*) AS n FROM clicks GROUP BY area, product_id, label
-), per_product AS (
-  SELECT area, product_id, sum(n) AS click_count FROM city_counts GROUP BY area, product_id
+), ordered AS (
+  SELECT area, product_id, label, n,
+         lead(label) OVER w AS label2, lead(n) OVER w AS n2,
+         row_number() OVER w AS pos,
+         sum(n) OVER (PARTITION BY area, product_id) AS total,
+         count(*) OVER (PARTITION BY area, product_id) AS n_labels
+  FROM city_counts
+  WINDOW w AS (PARTITION BY area, product_id ORDER BY n DESC, label ASC)
+), summary AS (
+  SELECT area, product_id, CAST(total AS BIGINT) AS click_count,
+         city_remark(label, n, label2, n2, total, n_labels) AS city_remark
+  FROM ordered WHERE pos = 1
 ), ranked AS (
   SELECT * FROM (
-    SELECT area, product_id, click_count,
-           dense_rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS rnk
-    FROM per_product) WHERE rnk <= {n}
-), ordered AS (
-  SELECT k.area, k.product_id, k.label, k.n,
-         row_number() OVER (PARTITION BY k.area, k.product_id ORDER BY k.n DESC, k.label ASC) AS pos,
-         sum(k.n) OVER (PARTITION BY k.area, k.product_id) AS total,
-         count(*) OVER (PARTITION BY k.area, k.product_id) AS n_labels
-  FROM city_counts k LEFT SEMI JOIN ranked r ON k.area <=> r.area AND k.product_id = r.product_id
-), remarks AS (
-  SELECT area, product_id,
-         city_remark(max(CASE WHEN pos = 1 THEN label END), max(CASE WHEN pos = 1 THEN n END),
-                     max(CASE WHEN pos = 2 THEN label END), max(CASE WHEN pos = 2 THEN n END),
-                     max(total), max(n_labels)) AS city_remark
-  FROM ordered WHERE pos <= 2 GROUP BY area, product_id
+    SELECT *, dense_rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS rnk FROM summary)
+  WHERE rnk <= {n}
 )
-SELECT r.area, p.product_name, CAST(r.click_count AS BIGINT) AS clickcount, m.city_remark
-FROM ranked r
-JOIN report_products p ON r.product_id = p.product_id
-JOIN remarks m ON r.area <=> m.area AND r.product_id = m.product_id
+SELECT r.area, p.product_name, r.click_count AS clickcount, r.city_remark
+FROM ranked r JOIN report_products p ON r.product_id = p.product_id
 """
 
 
