@@ -256,6 +256,12 @@ def late_click_counts(clicks: DataFrame) -> DataFrame:
     )
 
 
+def clicks_per_minute(admitted: DataFrame) -> DataFrame:
+    """Admitted clicks per ad and minute of event time (UTC), for click-trend charts."""
+    minute = F.timestamp_millis(F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(60_000)))
+    return admitted.groupBy("ads_id", minute.alias("minute")).agg(F.count(F.lit(1)).alias("click_count"))
+
+
 def blocked_click_share(clicks: DataFrame, replayed: DataFrame) -> DataFrame:
     """Per day: all valid clicks, those the blacklist blocked, and the blocked share."""
     total = clicks.groupBy("day").agg(F.count(F.lit(1)).alias("total_clicks"))

@@ -126,6 +126,11 @@ def late_ad_click_counts(spark: SparkSession, root: str) -> DataFrame:
     return ads.late_click_counts(_clicks(spark, root))
 
 
+def ad_clicks_per_minute(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
+    """Admitted clicks per ad and event-time minute: the click trend of every ad."""
+    return ads.clicks_per_minute(_admitted(spark, root, threshold))
+
+
 def blocked_click_share(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     clicks = _clicks(spark, root)
     replayed = ads.replay_admission(clicks, _blacklist(spark, root), threshold)
