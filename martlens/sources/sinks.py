@@ -55,9 +55,6 @@ def append_rows(df: DataFrame, target: str, jdbc_properties: dict[str, str] | No
         df.write.mode("append").parquet(target)
 
 
-def read_appended(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(target)
-
 
 def write_batch(df: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the partition of ``batch_id`` in ``store``, replacing an earlier attempt.
@@ -80,11 +77,6 @@ def store_schema(schema: T.StructType, partition_by: Sequence[str] = ()) -> T.St
     return T.StructType(fields + parts + [T.StructField(BATCH_COL, T.LongType())])
 
 
-def init_store(spark: SparkSession, store: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
-    """Create an empty store, so readers find a schema before the first batch."""
-    empty = spark.createDataFrame([], schema)
-    write_batch(empty, store, -1, partition_by)
-
 
 def read_store(
     spark: SparkSession,
