@@ -1,15 +1,19 @@
 """Writing results: table replacement, relational appends and per-batch stores.
 
+Replaced tables are versioned folders: a replacement adds a version and
+readers take the newest, so nothing a caller names is ever deleted.
+
 Stores that a stream updates are plain Parquet folders partitioned by
-``batch_id``. A batch writes only its own partition, with dynamic partition
-overwrite, so a retried batch replaces exactly what its first attempt wrote
-and a replayed batch changes nothing. Readers reduce the partitions:
-the latest version per key for upserted values, a sum for counters, a union
-for facts.
+``batch_id`` and ``attempt``. A batch only ever adds files; readers keep the
+newest attempt of each batch, so a retried batch supersedes its first
+attempt and a replayed batch changes nothing. Readers then reduce the
+batches: the latest version per key for upserted values, a sum for counters,
+a union for facts.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -18,25 +22,53 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
+ATTEMPT_COL = "attempt"
+
+
+VERSION_COL = "version"
+
+
+def _new_version() -> int:
+    return time.time_ns()
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Drop and rewrite the table at ``path``; returns the table as read back."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Replace the table at ``path`` with the rows of ``df``; returns the new table as read back.
+
+    Each replacement is written as a new ``version=<n>`` folder under
+    ``path`` and readers see only the newest one (``read_current_table``), so
+    a replacement never deletes files and a failed write leaves the previous
+    table readable. Old versions stay until an operator expires them.
+    """
+    version = _new_version()
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    read = df.sparkSession.read.schema(df.schema).parquet(path)
-    return read.select(*df.columns)
+    writer.parquet(f"{path.rstrip('/')}/{VERSION_COL}={version}")
+    return read_table_version(df.sparkSession, path, df.schema, version, partition_by).select(*df.columns)
 
 
-def replace_catalog_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Drop and rewrite a catalog table."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+def _versioned_schema(schema: T.StructType, partition_by: Sequence[str]) -> T.StructType:
+    fields = [f for f in schema.fields if f.name not in partition_by]
+    parts = [f for f in schema.fields if f.name in partition_by]
+    return T.StructType([T.StructField(VERSION_COL, T.LongType())] + fields + parts)
+
+
+def read_table_version(
+    spark: SparkSession, path: str, schema: T.StructType, version: int, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """One version of a replaced table (the version folder is pruned, not scanned)."""
+    df = spark.read.schema(_versioned_schema(schema, partition_by)).parquet(path)
+    return df.where(F.col(VERSION_COL) == F.lit(int(version))).select(*schema.fieldNames())
+
+
+def read_current_table(
+    spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """The newest version of a table written by ``replace_table``."""
+    versions = spark.read.schema(_versioned_schema(schema, partition_by)).parquet(path)
+    newest = versions.select(VERSION_COL).distinct().agg(F.max(VERSION_COL)).first()[0]
+    return read_table_version(spark, path, schema, newest, partition_by)
 
 
 def append_rows(df: DataFrame, target: str, jdbc_properties: dict[str, str] | None = None,
@@ -56,26 +88,38 @@ def append_rows(df: DataFrame, target: str, jdbc_properties: dict[str, str] | No
 
 
 
-def write_batch(df: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as the partition of ``batch_id`` in ``store``, replacing an earlier attempt.
+def new_attempt() -> int:
+    """A fresh, increasing id for one attempt at writing a batch."""
+    return time.time_ns()
 
-    ``partition_by`` columns come first in the folder layout, so readers that
-    need a few of their values (the days a batch touched) prune the rest.
+
+def write_batch(
+    df: DataFrame,
+    store: str,
+    batch_id: int,
+    partition_by: Sequence[str] = (),
+    attempt: int | None = None,
+) -> None:
+    """Add ``df`` to ``store`` as batch ``batch_id``, under a new attempt id.
+
+    Nothing is overwritten or deleted: a retried batch writes a newer
+    attempt, and readers keep only the newest attempt of each batch, so a
+    retry or a batch delivered again changes nothing. ``partition_by``
+    columns come first in the folder layout, so readers that need a few of
+    their values (the days a batch touched) prune the rest.
     """
-    out = df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, BATCH_COL)
-        .parquet(store)
+    out = df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long")).withColumn(
+        ATTEMPT_COL, F.lit(int(attempt if attempt is not None else new_attempt())).cast("long")
     )
+    out.write.mode("append").partitionBy(*partition_by, BATCH_COL, ATTEMPT_COL).parquet(store)
 
 
 def store_schema(schema: T.StructType, partition_by: Sequence[str] = ()) -> T.StructType:
     fields = [f for f in schema.fields if f.name not in partition_by]
     parts = [f for f in schema.fields if f.name in partition_by]
-    return T.StructType(fields + parts + [T.StructField(BATCH_COL, T.LongType())])
-
+    return T.StructType(
+        fields + parts + [T.StructField(BATCH_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.LongType())]
+    )
 
 
 def read_store(
@@ -85,7 +129,7 @@ def read_store(
     before_batch: int | None = None,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """All partitions of ``store`` (only those before ``before_batch`` when given).
+    """The newest attempt of every batch in ``store`` (only batches before ``before_batch`` when given).
 
     A store that no batch has written yet reads as empty.
     """
@@ -96,10 +140,11 @@ def read_store(
         if "PATH_NOT_FOUND" not in str(err):
             raise
         df = spark.createDataFrame([], full)
-    df = df.select(*schema.fieldNames(), BATCH_COL)
     if before_batch is not None:
         df = df.where(F.col(BATCH_COL) < F.lit(int(before_batch)))
-    return df
+    newest = df.groupBy(BATCH_COL).agg(F.max(ATTEMPT_COL).alias("__newest"))
+    df = df.join(newest, BATCH_COL).where(F.col(ATTEMPT_COL) == F.col("__newest"))
+    return df.select(*schema.fieldNames(), BATCH_COL)
 
 
 def latest_per_key(versions: DataFrame, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -122,14 +167,18 @@ def summed_counters(deltas: DataFrame, keys: Sequence[str], count_col: str = "cl
     return deltas.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(count_col))
 
 
-def upsert_by_key(updates: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def upsert_by_key(
+    updates: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = (), attempt: int | None = None
+) -> None:
     """Store the new values of the keys a batch changed; readers take the newest per key."""
-    write_batch(updates, store, batch_id, partition_by)
+    write_batch(updates, store, batch_id, partition_by, attempt)
 
 
-def increment_by_key(deltas: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def increment_by_key(
+    deltas: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = (), attempt: int | None = None
+) -> None:
     """Store a batch's counter increments; readers sum them per key."""
-    write_batch(deltas, store, batch_id, partition_by)
+    write_batch(deltas, store, batch_id, partition_by, attempt)
 
 
 def key_value_view(df: DataFrame, key: Column, field: Column, value: Column) -> DataFrame:

@@ -71,7 +71,7 @@ def run_drop_listed(spark: SparkSession, records: DataFrame, blacklist: DataFram
     kept = clicks.join(ads.listed_users(blacklist), "user_id", "left_anti").select(*CLICK_STORE.fieldNames())
     q = (
         kept.writeStream.format("parquet")
-        .option("path", f"{out}/clicks/{sinks.BATCH_COL}=0")
+        .option("path", f"{out}/clicks/{sinks.BATCH_COL}=0/{sinks.ATTEMPT_COL}=0")
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
