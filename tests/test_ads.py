@@ -74,6 +74,7 @@ def test_pre_listed_users_are_exact_text(spark):
 
 
 def test_parsing_rules(spark):
+    # Made-up log lines for the test, including deliberately broken ones.
     lines = [
         f"{DAY27 - 1} 华北 北京 1 1",
         f"{DAY27} 华北 北京 1 1 extra",

@@ -13,6 +13,7 @@ def _action(date, user, session, click=-1, orders=None, pays=None):
     return (date, user, session, 1, f"{date} 00:00:00", None, click, -1, orders, None, pays, None, 1)
 
 
+# Made-up actions and users for the test.
 ACTIONS = [
     _action("2018-11-01", 1, "s1", click=1),  # lower bounds are inclusive
     _action("2018-11-26", 1, "s1", click=1),  # repeat click

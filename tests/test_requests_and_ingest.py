@@ -14,6 +14,7 @@ T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def test_lenient_parameters(spark):
+    # Made-up report requests for the test.
     rows = [
         ("a", T0, '{startDate:"2026-03-05", endDate: "2026-03-11" , startAge:" 30 ", targetPageFlow:"2, 3,,4"}'),
         ("b", T0, '{"startDate":"","endAge":"45","gender":"female","extra":"x","city":"3,5"}'),
