@@ -99,3 +99,17 @@ def test_null_and_padded_lists(spark):
     assert counts == {4: (0, 2)}
     tags = dict((r.session_id, r.action) for r in cat.classify_actions(actions).collect())
     assert tags == {"a": "order", "b": "none"}
+
+
+def test_reduced_cohort_counts_equal_the_joined_cohort(spark):
+    actions, users = _frames(spark)
+    users = users.unionByName(users.where("user_id = 2"))  # a user listed twice doubles its actions
+    acts = coh.filter_dates(actions, START, END)
+    people = coh.filter_ages(users, 20, 50)
+    reduced = cat.rank_categories(cat.cohort_category_counts(acts, people)).collect()
+    joined = cat.top_categories(coh.join_users(acts, people)).collect()
+    assert [tuple(r) for r in reduced] == [tuple(r) for r in joined]
+    assert {r.category_id: r.click_count for r in reduced}[1] == 4
+    sessions = cat.cohort_top_sessions(acts, people, cat.rank_categories(cat.cohort_category_counts(acts, people)))
+    plain = cat.top_sessions(coh.join_users(acts, people), cat.top_categories(coh.join_users(acts, people)))
+    assert sorted(map(tuple, sessions.collect())) == sorted(map(tuple, plain.collect()))
