@@ -3,10 +3,10 @@
 Instead of looping over requests on the driver, the requests become rows
 that join the data. Bounds are turned into equi-join keys: each request is
 paired with the distinct date values and the distinct ages it admits (two
-small tables, since dates and ages have few distinct values), and actions
-join those pairs on ``date`` and ``age``. Category counts are first reduced
-per (date, user, category), so the per-request join multiplies counts, not
-raw actions.
+small tables, since dates and ages have few distinct values), and the data
+joins those pairs on ``date`` and ``age``. Category counts are first reduced
+to (date, age, category), so the per-request join multiplies a small table
+of counts, not users or actions.
 """
 
 from __future__ import annotations
@@ -42,14 +42,13 @@ def _bounded(df: DataFrame, n: int | None, other: int | None, limit: int) -> Dat
     return df
 
 
-def _cohort_keys(
+def _request_keys(
     requests: DataFrame, actions: DataFrame, users: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """(request_id, date) and (request_id, user_id) keys of each request's cohort.
+    """(request_id, date) and (request_id, age) pairs each request's cohort admits.
 
-    Each request is paired with the distinct date values and ages it admits:
-    non-equi joins between small tables whose sizes are counted with a
-    bound. The large tables then meet these pairs only in equi-joins.
+    Non-equi joins between small tables whose sizes are counted with a
+    bound; the large tables meet these pairs only in equi-joins.
     """
     n_req = count_at_most(requests, SMALL_ROWS)
     date_values = actions.select("date").distinct()
@@ -64,24 +63,41 @@ def _cohort_keys(
     ).select("request_id", "date")
     ages = req.select("request_id", "start_age", "end_age").join(
         a, _age_ok(a["age"], req["start_age"], req["end_age"]), "inner"
-    ).select("request_id", "age")
-    people = users.select("user_id", "age")
-    admitted = people.join(
-        _bounded(ages, n_req, n_ages, PAIR_ROWS), people["age"].eqNullSafe(ages["age"])
-    ).select("request_id", "user_id")
-    return _bounded(dates, n_req, n_dates, PAIR_ROWS), admitted
+    ).select("request_id", F.col("age").alias("request_age"))
+    return _bounded(dates, n_req, n_dates, PAIR_ROWS), _bounded(ages, n_req, n_ages, PAIR_ROWS)
+
+
+def _with_request(rows: DataFrame, dates: DataFrame, ages: DataFrame) -> DataFrame:
+    """Rows carrying (date, age), once per request whose cohort holds them."""
+    by_date = rows.join(dates, "date")
+    return by_date.join(
+        ages, (by_date["request_id"] == ages["request_id"]) & by_date["age"].eqNullSafe(ages["request_age"])
+    ).drop(ages["request_id"]).drop("request_age")
 
 
 def category_reports_per_request(
     requests: DataFrame, actions: DataFrame, users: DataFrame, n: int = 10
 ) -> DataFrame:
-    """The top-n category ranking of every request over its own date and age cohort."""
+    """The top-n category ranking of every request over its own date and age cohort.
+
+    A request's cohort depends only on an action's date and its user's age,
+    so counts are reduced to (date, age, category) before any request is
+    involved: the per-request join then multiplies a table bounded by dates x
+    ages x categories, never users or actions.
+    """
     conds = parse_conditions(requests)
     per_user_day = category_counts(actions, by=("date", "user_id"))
-    dates, admitted = _cohort_keys(conds, actions, users)
-    cohort = per_user_day.join(dates, "date").join(
-        admitted, ["request_id", "user_id"]
+    per_age_day = (
+        per_user_day.join(users.select("user_id", "age"), "user_id", "inner")
+        .groupBy("date", "age", "category_id")
+        .agg(
+            F.sum("click_count").alias("click_count"),
+            F.sum("order_count").alias("order_count"),
+            F.sum("pay_count").alias("pay_count"),
+        )
     )
+    dates, ages = _request_keys(conds, actions, users)
+    cohort = _with_request(per_age_day, dates, ages)
     counts = cohort.groupBy("request_id", "category_id").agg(
         F.sum("click_count").cast("long").alias("click_count"),
         F.sum("order_count").cast("long").alias("order_count"),
@@ -94,9 +110,11 @@ def category_reports_per_request(
 def page_flow_per_request(requests: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:
     """Page-path conversion rates of every request with a target flow, over its cohort."""
     conds = parse_conditions(requests).where(F.col("target_page_flow").isNotNull())
-    rows = actions.select("date", "user_id", "session_id", "action_time", "page_id")
-    dates, admitted = _cohort_keys(conds, actions, users)
-    cohort = rows.join(dates, "date").join(admitted, ["request_id", "user_id"])
+    rows = actions.select("date", "user_id", "session_id", "action_time", "page_id").join(
+        users.select("user_id", "age"), "user_id", "inner"
+    )
+    dates, ages = _request_keys(conds, actions, users)
+    cohort = _with_request(rows, dates, ages)
     flows = conds.select(
         "request_id", F.posexplode(F.transform("target_page_flow", lambda p: p.cast("long"))).alias("i", "page")
     )
