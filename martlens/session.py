@@ -16,7 +16,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,8 +31,8 @@ def build_session(
     """Return a session with the settings the jobs rely on.
 
     UTC session time, adaptive execution (runtime broadcast, partition
-    coalescing and skew-join splitting) and dynamic partition overwrite,
-    which makes per-batch writes idempotent.
+    coalescing and skew-join splitting) and the RocksDB state store for the
+    stream's deduplication state.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
