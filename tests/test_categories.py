@@ -113,3 +113,24 @@ def test_reduced_cohort_counts_equal_the_joined_cohort(spark):
     sessions = cat.cohort_top_sessions(acts, people, cat.rank_categories(cat.cohort_category_counts(acts, people)))
     plain = cat.top_sessions(coh.join_users(acts, people), cat.top_categories(coh.join_users(acts, people)))
     assert sorted(map(tuple, sessions.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_profile_filters_trim_and_lower_case(spark):
+    # Made-up users for the test.
+    people = [
+        (1, "u1", "n1", 30, "Engineer ", "F"),
+        (2, "u2", "n2", 30, "TEACHER", "female"),
+        (3, "u3", "n3", 30, None, "female"),
+        (4, "u4", "n4", 30, "engineer", " Female "),
+    ]
+    users = spark.createDataFrame(people, USER_INFO)
+    acts = spark.createDataFrame(
+        [_action("2018-11-26", u, f"s{u}") for u in (1, 2, 3, 4)] + [
+            ("2018-11-26", 4, "s4b", 1, "x", None, -1, -1, None, None, None, None, 9)
+        ],
+        USER_VISIT_ACTION,
+    )
+    out = coh.cohort_profile_actions(
+        acts, users, START, END, 20, 50, professionals=["engineer", " teacher"], genders=["female"], city_ids=[1]
+    )
+    assert sorted(r.session_id for r in out.collect()) == ["s2", "s4"]

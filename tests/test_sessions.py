@@ -47,3 +47,29 @@ def test_conversion_rates(spark):
     jumps = sum(1 for _, p, q in steps if p == 1 and q == 2)
     assert (out[1].visits, out[1].jumps) == (visits, jumps)
     assert out[1].rate == jumps / visits
+
+
+def _search(session, keyword, click=-1):
+    return ("2026-03-01", 1, session, 1, "2026-03-01 00:00:00", keyword, click, -1, None, None, None, None, 1)
+
+
+def test_keyword_and_category_matches(spark):
+    from martlens.operators.sessions import sessions_with_categories, sessions_with_keywords
+
+    # Made-up searches for the test.
+    rows = [
+        _search("a", " Phone Case"),
+        _search("a", "PHONE CASE "),
+        _search("b", "phone  case"),  # inner blanks count as written
+        _search("c", "机械键盘"),
+        _search("d", None),
+        _search("e", "phone cases"),
+        _search("f", None, click=7),
+        _search("f", None, click=-1),
+        _search("g", None, click=None),
+    ]
+    df = spark.createDataFrame(rows, USER_VISIT_ACTION)
+    got = {r.session_id: r.matched_searches for r in sessions_with_keywords(df).collect()}
+    assert got == {"a": 2, "c": 1}
+    clicks = {r.session_id: r.matched_clicks for r in sessions_with_categories(df, (7, -1)).collect()}
+    assert clicks == {"f": 1}
