@@ -122,6 +122,51 @@ def store_schema(schema: T.StructType, partition_by: Sequence[str] = ()) -> T.St
     )
 
 
+SNAPSHOT_COL = "upto"
+
+
+def snapshot_path(store: str) -> str:
+    """Where the compacted snapshots of ``store`` live (a sibling folder)."""
+    return f"{store.rstrip('/')}_snapshots"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _newest(df: DataFrame, group_col: str) -> DataFrame:
+    """Rows of the newest attempt for each value of ``group_col``."""
+    newest = df.groupBy(group_col).agg(F.max(ATTEMPT_COL).alias("__newest"))
+    return df.join(newest, group_col).where(F.col(ATTEMPT_COL) == F.col("__newest")).drop("__newest")
+
+
+def _snapshot_schema(schema: T.StructType, partition_by: Sequence[str]) -> T.StructType:
+    fields = [f for f in schema.fields if f.name not in partition_by]
+    parts = [f for f in schema.fields if f.name in partition_by]
+    return T.StructType(
+        fields + [T.StructField(SNAPSHOT_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.LongType())] + parts
+    )
+
+
+def newest_snapshot(spark: SparkSession, store: str, before_batch: int | None = None) -> int | None:
+    """The batch up to which the newest usable snapshot of ``store`` is compacted (None if never)."""
+    marks_schema = T.StructType([T.StructField(SNAPSHOT_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.LongType())])
+    try:
+        marks = spark.read.schema(marks_schema).parquet(snapshot_path(store))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+    if before_batch is not None:
+        marks = marks.where(F.col(SNAPSHOT_COL) < F.lit(int(before_batch)))
+    return marks.select(SNAPSHOT_COL).distinct().agg(F.max(SNAPSHOT_COL)).first()[0]
+
+
 def read_store(
     spark: SparkSession,
     store: str,
@@ -131,20 +176,44 @@ def read_store(
 ) -> DataFrame:
     """The newest attempt of every batch in ``store`` (only batches before ``before_batch`` when given).
 
-    A store that no batch has written yet reads as empty.
+    When the store has been compacted, the newest snapshot stands in for all
+    batches up to it (as rows of batch ``upto``), and only later batches are
+    read. A store that no batch has written yet reads as empty.
     """
-    full = store_schema(schema, partition_by)
-    try:
-        df = spark.read.schema(full).parquet(store)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        df = spark.createDataFrame([], full)
+    upto = newest_snapshot(spark, store, before_batch)
+    df = _read_or_empty(spark, store, store_schema(schema, partition_by))
     if before_batch is not None:
         df = df.where(F.col(BATCH_COL) < F.lit(int(before_batch)))
-    newest = df.groupBy(BATCH_COL).agg(F.max(ATTEMPT_COL).alias("__newest"))
-    df = df.join(newest, BATCH_COL).where(F.col(ATTEMPT_COL) == F.col("__newest"))
-    return df.select(*schema.fieldNames(), BATCH_COL)
+    if upto is not None:
+        df = df.where(F.col(BATCH_COL) > F.lit(int(upto)))
+    df = _newest(df, BATCH_COL).select(*schema.fieldNames(), BATCH_COL)
+    if upto is None:
+        return df
+    snap = _read_or_empty(spark, snapshot_path(store), _snapshot_schema(schema, partition_by))
+    snap = _newest(snap.where(F.col(SNAPSHOT_COL) == F.lit(int(upto))), SNAPSHOT_COL)
+    return snap.select(*schema.fieldNames(), F.col(SNAPSHOT_COL).alias(BATCH_COL)).unionByName(df)
+
+
+def compact_store(
+    spark: SparkSession,
+    store: str,
+    schema: T.StructType,
+    upto_batch: int,
+    reduce,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Write a snapshot of ``store`` as of ``upto_batch``: ``reduce`` folds its batches into state.
+
+    ``reduce`` maps the store's rows (with ``batch_id``) to rows of
+    ``schema``: the latest value per key for upserts, sums for counters.
+    Readers then start from the snapshot, so a long-running stream reads a
+    bounded number of batches. Nothing is deleted; repeating a compaction
+    writes a newer, identical attempt.
+    """
+    state = reduce(read_store(spark, store, schema, before_batch=upto_batch + 1, partition_by=partition_by))
+    out = state.select(*schema.fieldNames()).withColumn(SNAPSHOT_COL, F.lit(int(upto_batch)).cast("long"))
+    out = out.withColumn(ATTEMPT_COL, F.lit(new_attempt()).cast("long"))
+    out.write.mode("append").partitionBy(SNAPSHOT_COL, ATTEMPT_COL, *partition_by).parquet(snapshot_path(store))
 
 
 def latest_per_key(versions: DataFrame, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
