@@ -54,3 +54,25 @@ def test_replace_table_round_trip(spark):
     assert sorted(r.user_id for r in replace_table(df, path).collect()) == [" 4711", "x", "x"]
     smaller = spark.createDataFrame([("y",)], "user_id string")
     assert [r.user_id for r in replace_table(smaller, path).collect()] == ["y"]
+
+
+def test_compacted_store_reads_only_later_batches(spark):
+    from pyspark.sql import functions as F
+
+    from martlens.sources import sinks
+
+    store = fresh_location(spark, "compact-test")
+    schema = spark.createDataFrame([], "k string, n long").schema
+    for batch in range(4):
+        sinks.increment_by_key(spark.createDataFrame([("a", 1), ("b", batch)], schema), store, batch)
+    sinks.compact_store(spark, store, schema, 1, lambda v: sinks.summed_counters(v, ["k"], "n"))
+    sinks.increment_by_key(spark.createDataFrame([("a", 5)], schema), store, 4)
+    current = sinks.read_store(spark, store, schema)
+    totals = {r.k: r.n for r in sinks.summed_counters(current, ["k"], "n").collect()}
+    assert totals == {"a": 9, "b": 6}
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id#" in plan and " > 1)" in plan
+    assert "_snapshots" in plan
+    before = sinks.read_store(spark, store, schema, before_batch=1)
+    assert {r.k: r.n for r in sinks.summed_counters(before, ["k"], "n").collect()} == {"a": 1, "b": 0}
+    assert before.where(F.col("batch_id") == 0).count() == 2
