@@ -76,3 +76,13 @@ def test_compacted_store_reads_only_later_batches(spark):
     before = sinks.read_store(spark, store, schema, before_batch=1)
     assert {r.k: r.n for r in sinks.summed_counters(before, ["k"], "n").collect()} == {"a": 1, "b": 0}
     assert before.where(F.col("batch_id") == 0).count() == 2
+
+
+def test_current_table_is_the_newest_replacement(spark):
+    from martlens.sources.sinks import read_current_table
+
+    path = fresh_location(spark, "versions-test")
+    schema = spark.createDataFrame([], "user_id string").schema
+    replace_table(spark.createDataFrame([("x",), ("y",)], schema), path)
+    replace_table(spark.createDataFrame([("z",)], schema), path)
+    assert [r.user_id for r in read_current_table(spark, path, schema).collect()] == ["z"]
