@@ -1,7 +1,6 @@
 """Column expressions shared by the batch and streaming jobs.
 
-All of them are built-in Spark expressions, so they run inside whole-stage
-code generation and never leave the JVM.
+All of them are built-in Spark expressions and never leave the JVM.
 """
 
 from __future__ import annotations
@@ -10,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MILLIS_PER_DAY = 86_400_000
+# The last millisecond of the year 9999, the end of the date range.
+LAST_MILLIS = 253_402_300_799_999
 # Length of one arrival batch of the click stream, in microseconds (5 s).
 BATCH_MICROS = 5_000_000
 
@@ -25,9 +26,9 @@ def split_ids(col: Column | str) -> Column:
 
 
 def event_day(millis: Column | str) -> Column:
-    """Epoch milliseconds to the UTC calendar day, independent of the session time zone."""
+    """Epoch milliseconds to the UTC calendar day, independent of the session time zone; null past the year 9999."""
     m = F.col(millis) if isinstance(millis, str) else millis
-    return F.date_from_unix_date(F.floor(m / F.lit(MILLIS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.when(m <= LAST_MILLIS, m) / F.lit(MILLIS_PER_DAY)).cast("int"))
 
 
 def arrival_batch(ts: Column | str, batch_micros: int = BATCH_MICROS) -> Column:

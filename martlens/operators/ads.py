@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlens.functions.columns import arrival_batch, event_day, ranked_json, utc_day
+from martlens.functions.columns import LAST_MILLIS, arrival_batch, event_day, ranked_json, utc_day
 from martlens.operators.joins import broadcast_if_small
 from martlens.operators.ranking import top_n_per_group
 from martlens.sources.sinks import key_value_view
@@ -41,20 +41,12 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIME = "bad_time"
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per (kafka_partition, kafka_offset): a redelivered record counts once.
-
-    Copies are equal in every column, so a plain ``distinct`` (a hash
-    aggregate with no buffers) removes them.
-    """
-    return log.distinct()
-
-
 def _split_fields(log: DataFrame) -> DataFrame:
     fields = F.split(F.col("value"), " ", -1)
     first = F.get(fields, 0)
     n = F.coalesce(F.size(fields), F.lit(0))
-    millis = F.when(first.rlike("^[0-9]+$"), first.try_cast("long"))
+    number = F.when(first.rlike("^[0-9]+$"), first.try_cast("long"))
+    millis = F.when(number <= LAST_MILLIS, number)
     reason = (
         F.when(n < 5, F.lit(TOO_FEW_FIELDS))
         .when(millis.isNull(), F.lit(BAD_TIME))
@@ -74,7 +66,7 @@ def parse_lines(log: DataFrame) -> DataFrame:
     """Typed clicks of the valid lines of ``log``, keeping arrival time and batch.
 
     A line is valid with five or more fields and a decimal-integer first field
-    (epoch milliseconds); extra fields are ignored. Blanks are not trimmed, so
+    (epoch milliseconds up to the year 9999); extra fields are ignored. Blanks are not trimmed, so
     a doubled blank shifts the fields and a tab-separated line is invalid.
     """
     parsed = _split_fields(log).where(F.col("reason").isNull())
@@ -262,21 +254,28 @@ def clicks_per_minute(admitted: DataFrame) -> DataFrame:
     return admitted.groupBy("ads_id", minute.alias("minute")).agg(F.count(F.lit(1)).alias("click_count"))
 
 
-def blocked_click_share(clicks: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Per day: all valid clicks, those the blacklist blocked, and the blocked share."""
-    total = clicks.groupBy("day").agg(F.count(F.lit(1)).alias("total_clicks"))
-    admitted = (
-        replayed.where(F.col("admitted")).groupBy("day").agg(F.count(F.lit(1)).alias("admitted_clicks"))
-    )
-    out = total.join(admitted, "day", "left").withColumn(
-        "blocked_clicks", F.col("total_clicks") - F.coalesce(F.col("admitted_clicks"), F.lit(0))
+def tag_clicks(clicks: DataFrame, blacklist: DataFrame, bans: DataFrame) -> DataFrame:
+    """Every click with ``fate``: ``listed`` before the stream, ``banned`` by the rule, or ``admitted``."""
+    listed = broadcast_if_small(listed_users(blacklist)).withColumn("is_listed", F.lit(True))
+    tagged = apply_bans(clicks.join(listed, "user_id", "left"), bans)
+    fate = F.when(F.col("is_listed"), "listed").when(~F.col("admitted"), "banned").otherwise("admitted")
+    return tagged.withColumn("fate", fate).drop("is_listed", "admitted")
+
+
+def blocked_clicks_by_reason(tagged: DataFrame) -> DataFrame:
+    """Per day, blocked clicks split by why: listed before the stream, or banned by the rule."""
+    return tagged.groupBy("day").agg(
+        F.count_if(F.col("fate") == "listed").alias("pre_listed_clicks"),
+        F.count_if(F.col("fate") == "banned").alias("rule_blocked_clicks"),
     )
-    return out.select(
-        "day",
-        "total_clicks",
-        "blocked_clicks",
-        (F.col("blocked_clicks").cast("double") / F.col("total_clicks").cast("double")).alias("blocked_share"),
+
+
+def blocked_click_share(tagged: DataFrame) -> DataFrame:
+    """Per day: all valid clicks, those the blacklist blocked, and the blocked share."""
+    per_day = tagged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("total_clicks"), F.count_if(F.col("fate") != "admitted").alias("blocked_clicks")
     )
+    return per_day.withColumn("blocked_share", F.col("blocked_clicks").cast("double") / F.col("total_clicks").cast("double"))
 
 
 def _day_text(day: Column) -> Column:

@@ -7,6 +7,8 @@ same blacklist rule in closed form over the whole log.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,11 +112,18 @@ def daily_area_top_ads_map(spark: SparkSession, root: str, threshold: int = ads.
 
 
 def merged_blacklist(
-    spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD, store: str | None = None
+    spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD, table: str | None = None
 ) -> DataFrame:
-    """The merged blacklist, written back to a blacklist store and returned as stored."""
-    merged = ads.merged_blacklist(_blacklist(spark, root), _bans(spark, root, threshold))
-    return replace_table(merged, store or fresh_location(spark, "blacklist"))
+    """The merged blacklist, written back to the catalog table ``table`` and returned as stored.
+
+    A ``table`` that exists already is the list that is extended; its first
+    run, and a run without a name, start from the stored ``ad_blacklist``.
+    """
+    extended = table is not None and spark.catalog.tableExists(table)
+    stored = spark.table(table) if extended else _blacklist(spark, root)
+    table = table or f"ad_blacklist_{uuid.uuid4().hex[:12]}"
+    merged = ads.merged_blacklist(stored, ads.ban_events(ads.drop_listed_users(_clicks(spark, root), stored), threshold))
+    return replace_table(merged, table, fresh_location(spark, "blacklist"))
 
 
 def drop_listed_users(spark: SparkSession, root: str) -> DataFrame:
@@ -131,10 +140,13 @@ def ad_clicks_per_minute(spark: SparkSession, root: str, threshold: int = ads.DE
     return ads.clicks_per_minute(_admitted(spark, root, threshold))
 
 
+def _tagged(spark: SparkSession, root: str, threshold: int) -> DataFrame:
+    clicks, blacklist = _clicks(spark, root), _blacklist(spark, root)
+    return ads.tag_clicks(clicks, blacklist, ads.ban_events(ads.drop_listed_users(clicks, blacklist), threshold))
+
+
 def blocked_click_share(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
-    clicks = _clicks(spark, root)
-    replayed = ads.replay_admission(clicks, _blacklist(spark, root), threshold)
-    return ads.blocked_click_share(clicks, replayed)
+    return ads.blocked_click_share(_tagged(spark, root, threshold))
 
 
 def click_totals_key_values(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
@@ -158,19 +170,4 @@ def counter_and_ranking_key_values(
 
 def blocked_clicks_by_reason(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     """Per day, blocked clicks split by why: listed before the stream, or banned by the rule."""
-    clicks = _clicks(spark, root)
-    listed = ads.listed_users(_blacklist(spark, root)).withColumn("pre_listed", F.lit(True))
-    tagged = clicks.join(listed, "user_id", "left")
-    replayed = ads.replay_admission(clicks, _blacklist(spark, root), threshold)
-    pre = tagged.where(F.col("pre_listed")).groupBy("day").agg(F.count(F.lit(1)).alias("pre_listed_clicks"))
-    rule = replayed.where(~F.col("admitted")).groupBy("day").agg(F.count(F.lit(1)).alias("rule_blocked_clicks"))
-    days = clicks.select("day").distinct()
-    return (
-        days.join(pre, "day", "left")
-        .join(rule, "day", "left")
-        .select(
-            "day",
-            F.coalesce("pre_listed_clicks", F.lit(0)).cast("long").alias("pre_listed_clicks"),
-            F.coalesce("rule_blocked_clicks", F.lit(0)).cast("long").alias("rule_blocked_clicks"),
-        )
-    )
+    return ads.blocked_clicks_by_reason(_tagged(spark, root, threshold))

@@ -212,18 +212,20 @@ def area_top_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_visit_actions(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_location(spark, "ingest-actions")
+    """Loads into the catalog tables ``user_visit_action`` and ``user_visit_action_quarantine``."""
+    location = fresh_location(spark, "ingest-actions")
     return ingest.ingest_visit_actions(
-        spark, _actions(spark, root), f"{out}/user_visit_action", f"{out}/user_visit_action_quarantine"
+        spark, _actions(spark, root), "user_visit_action", "user_visit_action_quarantine", location
     )
 
 
 def ingest_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_location(spark, "ingest-dimensions")
+    """Loads into the catalog tables ``user_info``, ``product_info`` and ``city_info``."""
     return ingest.ingest_dimensions(
         spark,
         _users(spark, root),
         _products(spark, root),
         _cities(spark, root),
-        {name: f"{out}/{name}" for name in ("user_info", "product_info", "city_info")},
+        {name: name for name in ("user_info", "product_info", "city_info")},
+        fresh_location(spark, "ingest-dimensions"),
     )

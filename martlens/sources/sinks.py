@@ -1,20 +1,19 @@
 """Writing results: table replacement, relational appends and per-batch stores.
 
-Replaced tables are versioned folders: a replacement adds a version and
-readers take the newest, so nothing a caller names is ever deleted.
-
-Stores that a stream updates are plain Parquet folders partitioned by
-``batch_id`` and ``attempt``. A batch only ever adds files; readers keep the
-newest attempt of each batch, so a retried batch supersedes its first
-attempt and a replayed batch changes nothing. Readers then reduce the
-batches: the latest version per key for upserted values, a sum for counters,
-a union for facts.
+A replaced table is a catalog view that moves on to a new folder, so readers
+see one copy and nothing a caller names is ever deleted.
+
+What a stream writes are plain Parquet folders partitioned by ``batch_id`` and
+``attempt``. A batch only ever adds files; readers keep the newest attempt of
+each batch, so a retried batch supersedes its first attempt and a replayed
+batch changes nothing. State that later batches read back (``BatchStore``)
+starts afresh from an opening state every period.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,47 +27,21 @@ ATTEMPT_COL = "attempt"
 VERSION_COL = "version"
 
 
-def _new_version() -> int:
-    return time.time_ns()
-
-
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` with the rows of ``df``; returns the new table as read back.
+def replace_table(df: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the catalog table ``name`` with the rows of ``df``; returns the table as a plain read sees it.
 
-    Each replacement is written as a new ``version=<n>`` folder under
-    ``path`` and readers see only the newest one (``read_current_table``), so
-    a replacement never deletes files and a failed write leaves the previous
-    table readable. Old versions stay until an operator expires them.
+    The rows go to a new folder under ``location`` and the name, a catalog
+    view, then points there in one step. Readers always see one whole copy, a
+    failed write leaves the previous one, and no file is deleted: expiring
+    old folders is up to the storage's retention policy.
     """
-    version = _new_version()
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path.rstrip('/')}/{VERSION_COL}={version}")
-    return read_table_version(df.sparkSession, path, df.schema, version, partition_by).select(*df.columns)
-
-
-def _versioned_schema(schema: T.StructType, partition_by: Sequence[str]) -> T.StructType:
-    fields = [f for f in schema.fields if f.name not in partition_by]
-    parts = [f for f in schema.fields if f.name in partition_by]
-    return T.StructType([T.StructField(VERSION_COL, T.LongType())] + fields + parts)
-
-
-def read_table_version(
-    spark: SparkSession, path: str, schema: T.StructType, version: int, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """One version of a replaced table (the version folder is pruned, not scanned)."""
-    df = spark.read.schema(_versioned_schema(schema, partition_by)).parquet(path)
-    return df.where(F.col(VERSION_COL) == F.lit(int(version))).select(*schema.fieldNames())
-
-
-def read_current_table(
-    spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """The newest version of a table written by ``replace_table``."""
-    versions = spark.read.schema(_versioned_schema(schema, partition_by)).parquet(path)
-    newest = versions.select(VERSION_COL).distinct().agg(F.max(VERSION_COL)).first()[0]
-    return read_table_version(spark, path, schema, newest, partition_by)
+    spark = df.sparkSession
+    path = f"{location.rstrip('/')}/{VERSION_COL}-{time.time_ns()}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    # Values of partition columns are read back as the types they look like.
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" if f.name in partition_by else f"`{f.name}`" for f in df.schema)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
+    return spark.table(name)
 
 
 def append_rows(df: DataFrame, target: str, jdbc_properties: dict[str, str] | None = None,
@@ -122,98 +95,78 @@ def store_schema(schema: T.StructType, partition_by: Sequence[str] = ()) -> T.St
     )
 
 
-SNAPSHOT_COL = "upto"
-
-
-def snapshot_path(store: str) -> str:
-    """Where the compacted snapshots of ``store`` live (a sibling folder)."""
-    return f"{store.rstrip('/')}_snapshots"
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _newest(df: DataFrame, group_col: str) -> DataFrame:
     """Rows of the newest attempt for each value of ``group_col``."""
     newest = df.groupBy(group_col).agg(F.max(ATTEMPT_COL).alias("__newest"))
     return df.join(newest, group_col).where(F.col(ATTEMPT_COL) == F.col("__newest")).drop("__newest")
 
 
-def _snapshot_schema(schema: T.StructType, partition_by: Sequence[str]) -> T.StructType:
-    fields = [f for f in schema.fields if f.name not in partition_by]
-    parts = [f for f in schema.fields if f.name in partition_by]
-    return T.StructType(
-        fields + [T.StructField(SNAPSHOT_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.LongType())] + parts
-    )
+class BatchStore:
+    """State that a stream updates batch by batch, in one folder per period.
 
+    The first write of a period stores its opening state, everything before
+    it reduced by ``reduce``. Readers list that period's folder only, so a read
+    touches a bounded number of files however long the stream has run.
+    ``reduce`` maps the store's rows (with ``batch_id``) to rows of ``schema``:
+    sums for counters, the latest value per key for upserts.
+    """
 
-def newest_snapshot(spark: SparkSession, store: str, before_batch: int | None = None) -> int | None:
-    """The batch up to which the newest usable snapshot of ``store`` is compacted (None if never)."""
-    marks_schema = T.StructType([T.StructField(SNAPSHOT_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.LongType())])
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, reduce: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (), period: int = 720,
+    ):
+        self.spark, self.path, self.schema, self.reduce = spark, path.rstrip("/"), schema, reduce
+        self.partition_by, self.period = tuple(partition_by), period
+
+    def _newest_period(self, upto: int | None = None) -> int | None:
+        """The last period, not after ``upto``, whose opening state is complete."""
+        files = self.spark._jvm.org.apache.hadoop.fs
+        root = files.Path(self.path)
+        system = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not system.exists(root):
+            return None
+        periods = sorted((int(s.getPath().getName().split("=")[1]) for s in system.listStatus(root)), reverse=True)
+        told = (p for p in periods if (upto is None or p <= upto) and system.exists(files.Path(self._folder(p), "_SUCCESS")))
+        return next(told, None)
+
+    def _folder(self, period: int) -> str:
+        return f"{self.path}/period={period}"
+
+    def write(self, df: DataFrame, batch_id: int, attempt: int | None = None) -> None:
+        """Add ``df`` as batch ``batch_id``; a retried batch supersedes its earlier attempt."""
+        period = batch_id // self.period
+        if self._newest_period(period) != period:
+            opening = self.reduce(self.read(before_batch=period * self.period)).select(*self.schema.fieldNames())
+            write_batch(opening, self._folder(period), period * self.period - 1, self.partition_by)
+        write_batch(df.select(*self.schema.fieldNames()), self._folder(period), batch_id, self.partition_by, attempt)
+
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The period's opening state and the newest attempt of each later batch, with ``batch_id``."""
+        period = self._newest_period(None if before_batch is None else before_batch // self.period)
+        if period is None:
+            return self.spark.createDataFrame([], T.StructType([*self.schema.fields, T.StructField(BATCH_COL, T.LongType())]))
+        df = self.spark.read.schema(store_schema(self.schema, self.partition_by)).parquet(self._folder(period))
+        if before_batch is not None:
+            df = df.where(F.col(BATCH_COL) < F.lit(int(before_batch)))
+        return _newest(df, BATCH_COL).select(*self.schema.fieldNames(), BATCH_COL)
+
+    def state(self, before_batch: int | None = None) -> DataFrame:
+        """The store's current state, or the one that batch ``before_batch`` started from."""
+        return self.reduce(self.read(before_batch)).select(*self.schema.fieldNames())
+
+    def is_new(self) -> bool:
+        return self._newest_period() is None
+
+
+def read_batches(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """All rows of an output that ``write_batch`` appends to: the newest attempt of every batch."""
     try:
-        marks = spark.read.schema(marks_schema).parquet(snapshot_path(store))
+        df = spark.read.schema(store_schema(schema)).parquet(store)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return None
-    if before_batch is not None:
-        marks = marks.where(F.col(SNAPSHOT_COL) < F.lit(int(before_batch)))
-    return marks.select(SNAPSHOT_COL).distinct().agg(F.max(SNAPSHOT_COL)).first()[0]
-
-
-def read_store(
-    spark: SparkSession,
-    store: str,
-    schema: T.StructType,
-    before_batch: int | None = None,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """The newest attempt of every batch in ``store`` (only batches before ``before_batch`` when given).
-
-    When the store has been compacted, the newest snapshot stands in for all
-    batches up to it (as rows of batch ``upto``), and only later batches are
-    read. A store that no batch has written yet reads as empty.
-    """
-    upto = newest_snapshot(spark, store, before_batch)
-    df = _read_or_empty(spark, store, store_schema(schema, partition_by))
-    if before_batch is not None:
-        df = df.where(F.col(BATCH_COL) < F.lit(int(before_batch)))
-    if upto is not None:
-        df = df.where(F.col(BATCH_COL) > F.lit(int(upto)))
-    df = _newest(df, BATCH_COL).select(*schema.fieldNames(), BATCH_COL)
-    if upto is None:
-        return df
-    snap = _read_or_empty(spark, snapshot_path(store), _snapshot_schema(schema, partition_by))
-    snap = _newest(snap.where(F.col(SNAPSHOT_COL) == F.lit(int(upto))), SNAPSHOT_COL)
-    return snap.select(*schema.fieldNames(), F.col(SNAPSHOT_COL).alias(BATCH_COL)).unionByName(df)
-
-
-def compact_store(
-    spark: SparkSession,
-    store: str,
-    schema: T.StructType,
-    upto_batch: int,
-    reduce,
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Write a snapshot of ``store`` as of ``upto_batch``: ``reduce`` folds its batches into state.
-
-    ``reduce`` maps the store's rows (with ``batch_id``) to rows of
-    ``schema``: the latest value per key for upserts, sums for counters.
-    Readers then start from the snapshot, so a long-running stream reads a
-    bounded number of batches. Nothing is deleted; repeating a compaction
-    writes a newer, identical attempt.
-    """
-    state = reduce(read_store(spark, store, schema, before_batch=upto_batch + 1, partition_by=partition_by))
-    out = state.select(*schema.fieldNames()).withColumn(SNAPSHOT_COL, F.lit(int(upto_batch)).cast("long"))
-    out = out.withColumn(ATTEMPT_COL, F.lit(new_attempt()).cast("long"))
-    out.write.mode("append").partitionBy(SNAPSHOT_COL, ATTEMPT_COL, *partition_by).parquet(snapshot_path(store))
+        return spark.createDataFrame([], schema)
+    return _newest(df, BATCH_COL).select(*schema.fieldNames())
 
 
 def latest_per_key(versions: DataFrame, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -236,20 +189,6 @@ def summed_counters(deltas: DataFrame, keys: Sequence[str], count_col: str = "cl
     return deltas.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(count_col))
 
 
-def upsert_by_key(
-    updates: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = (), attempt: int | None = None
-) -> None:
-    """Store the new values of the keys a batch changed; readers take the newest per key."""
-    write_batch(updates, store, batch_id, partition_by, attempt)
-
-
-def increment_by_key(
-    deltas: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = (), attempt: int | None = None
-) -> None:
-    """Store a batch's counter increments; readers sum them per key."""
-    write_batch(deltas, store, batch_id, partition_by, attempt)
-
-
 def key_value_view(df: DataFrame, key: Column, field: Column, value: Column) -> DataFrame:
     """Rows laid out as (key, field, value) text for a key-value serving store."""
     return df.select(

@@ -19,7 +19,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table under ``root`` and bind it to its schema."""
+    """Scan one table under ``root`` and bind it to its schema.
+
+    A root written ``catalog:<database>`` reads the catalog table of that
+    name instead, such as one that the ingestion jobs loaded; its day
+    partitions then serve reports with date bounds.
+    """
+    if root.startswith("catalog:"):
+        return read_catalog_table(spark, f"{root.removeprefix('catalog:')}.{name}", name)
     schema = TABLES[name]
     df = spark.read.schema(schema).parquet(table_path(root, name))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -30,16 +37,3 @@ def read_catalog_table(spark: SparkSession, qualified_name: str, name: str) -> D
     schema = TABLES[name]
     df = spark.table(qualified_name)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-class Tables:
-    """Lazy access to every table under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)

@@ -1,79 +1,64 @@
-"""Simple streaming stages of the click topic, each with an exactly-once sink.
+"""Simple stages of the click topic, each with an exactly-once output.
 
 * ``run_dedup``: distinct records, bad lines included.
-* ``run_parse``: typed clicks, with unparseable lines written to a side store.
-* ``run_drop_listed``: typed clicks of users not on a stored blacklist; the
-  blacklist is a static table re-read for every micro-batch.
+* ``run_parse``: typed clicks, with unparseable lines written aside.
+* ``run_drop_listed``: typed clicks of users who aren't on a blacklist, which
+  is read anew for every micro-batch.
 
-Each runs until the available input is processed; the checkpoint sits next
-to the output, so a rerun resumes where the last one stopped.
+Each runs until the available input is processed. Progress sits next to the
+output, so a rerun resumes where the last one stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martlens.operators import ads
 from martlens.schemas import ADS_LOG
 from martlens.sources import sinks
 from martlens.streaming.ads_job import CLICK_STORE, REJECT_STORE
+from martlens.streaming.source import run_available
 
 
-def _await(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def run_dedup(stream: DataFrame, out: str) -> None:
+    """Store each distinct record."""
+    run_available(stream, out, lambda records, batch, attempt: sinks.write_batch(records, f"{out}/records", batch, attempt=attempt))
 
 
-def run_dedup(spark: SparkSession, records: DataFrame, out: str) -> None:
-    """Append each distinct record to a Parquet table at ``out``."""
-    q = (
-        records.writeStream.format("parquet")
-        .option("path", f"{out}/records")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(q)
+def read_records(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_batches(spark, f"{out}/records", ADS_LOG)
 
 
-def read_records(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(ADS_LOG).parquet(f"{out}/records")
+def run_parse(stream: DataFrame, out: str, start_after: DataFrame | None = None) -> None:
+    """Store typed clicks and, aside, the rejected lines with their reason.
 
+    ``start_after`` holds the newest offset of each partition when the
+    stage should ignore what came before its first start.
+    """
 
-def run_parse(spark: SparkSession, records: DataFrame, out: str) -> None:
-    """Store typed clicks and, aside, the rejected lines with their reason."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(ads.reject_lines(batch), f"{out}/rejects", batch_id)
-        clicks = ads.parse_lines(batch).select(*CLICK_STORE.fieldNames())
-        sinks.write_batch(clicks, f"{out}/clicks", batch_id)
+    def handle(records: DataFrame, batch: int, attempt: int) -> None:
+        sinks.write_batch(ads.reject_lines(records), f"{out}/rejects", batch, attempt=attempt)
+        clicks = ads.parse_lines(records).select(*CLICK_STORE.fieldNames())
+        sinks.write_batch(clicks, f"{out}/clicks", batch, attempt=attempt)
 
-    q = (
-        records.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(q)
+    run_available(stream, out, handle, start_after=start_after)
 
 
 def read_parsed(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_store(spark, f"{out}/clicks", CLICK_STORE).drop(sinks.BATCH_COL)
+    return sinks.read_batches(spark, f"{out}/clicks", CLICK_STORE)
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_store(spark, f"{out}/rejects", REJECT_STORE).drop(sinks.BATCH_COL)
-
-
-def run_drop_listed(spark: SparkSession, records: DataFrame, blacklist: DataFrame, out: str) -> None:
-    """Typed clicks of unlisted users, appended to a Parquet table (stream-static anti-join)."""
-    clicks = ads.parse_lines(records).select(*CLICK_STORE.fieldNames())
-    kept = clicks.join(ads.listed_users(blacklist), "user_id", "left_anti").select(*CLICK_STORE.fieldNames())
-    q = (
-        kept.writeStream.format("parquet")
-        .option("path", f"{out}/clicks/{sinks.BATCH_COL}=0/{sinks.ATTEMPT_COL}=0")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(q)
+    return sinks.read_batches(spark, f"{out}/rejects", REJECT_STORE)
+
+
+def run_drop_listed(stream: DataFrame, blacklist: Callable[[], DataFrame], out: str) -> None:
+    """Store typed clicks of unlisted users; ``blacklist`` is called for every micro-batch."""
+
+    def handle(records: DataFrame, batch: int, attempt: int) -> None:
+        kept = ads.drop_listed_users(ads.parse_lines(records), blacklist())
+        sinks.write_batch(kept.select(*CLICK_STORE.fieldNames()), f"{out}/clicks", batch, attempt=attempt)
+
+    run_available(stream, out, handle)

@@ -40,49 +40,59 @@ def test_ingest_partitions_by_day_and_quarantines(spark):
             _action("2026-3-1"), _action("2026-03-31")]
     actions = spark.createDataFrame(rows, USER_VISIT_ACTION)
     out = fresh_location(spark, "ingest-test")
-    stored = ingest_visit_actions(spark, actions, f"{out}/t", f"{out}/q")
+    stored = ingest_visit_actions(spark, actions, "ingested", "quarantined", out)
     assert sorted(r.date for r in stored.collect()) == ["2026-03-01", "2026-03-01", "2026-03-31"]
-    quarantined = spark.read.parquet(f"{out}/q")
+    quarantined = spark.table("quarantined")
     assert sorted(r.date for r in quarantined.collect()) == ["2026-02-30", "2026-3-1", "2026/03/02"]
-    again = ingest_visit_actions(spark, actions, f"{out}/t", f"{out}/q")
+    again = ingest_visit_actions(spark, actions, "ingested", "quarantined", out)
     assert again.count() == 3
 
 
-def test_replace_table_round_trip(spark):
+def test_a_plain_read_of_a_replaced_table_gives_one_copy(spark):
+    place = fresh_location(spark, "replace-test")
     df = spark.createDataFrame([(" 4711",), ("x",), ("x",)], "user_id string")
-    path = fresh_location(spark, "replace-test")
-    assert sorted(r.user_id for r in replace_table(df, path).collect()) == [" 4711", "x", "x"]
-    smaller = spark.createDataFrame([("y",)], "user_id string")
-    assert [r.user_id for r in replace_table(smaller, path).collect()] == ["y"]
+    for _ in range(2):
+        replace_table(df, "replaced_users", place)
+    assert sorted(r.user_id for r in spark.table("replaced_users").collect()) == [" 4711", "x", "x"]
+    replace_table(df.limit(1), "replaced_users", place)
+    assert spark.table("replaced_users").count() == 1
 
 
-def test_compacted_store_reads_only_later_batches(spark):
-    from pyspark.sql import functions as F
+def test_reports_read_the_ingested_table_by_day(spark, sf0001):
+    from martlens.plans import shop_reports
 
+    for _ in range(2):
+        loaded = shop_reports.ingest_visit_actions(spark, sf0001).count()
+    shop_reports.ingest_dimensions(spark, sf0001)
+    assert spark.table("user_visit_action").count() == loaded
+    days = shop_reports.actions_in_date_range(spark, "catalog:default")
+    assert "PartitionFilters: [isnotnull(date" in days._jdf.queryExecution().executedPlan().toString()
+    top = lambda root: [tuple(r) for r in shop_reports.top_categories(spark, root).collect()]
+    assert len(top("catalog:default")) == 10
+
+
+def test_the_written_blacklist_is_the_one_extended_next(spark, sf0001):
+    from martlens.plans import ad_reports
+
+    name = f"blacklist_{fresh_location(spark, 'x')[-12:]}"
+    first = {r.user_id for r in ad_reports.merged_blacklist(spark, sf0001, 20, name).collect()}
+    added = spark.table(name).union(spark.createDataFrame([("someone else",)], "user_id string"))
+    replace_table(added, name, fresh_location(spark, "blacklist"))
+    again = {r.user_id for r in ad_reports.merged_blacklist(spark, sf0001, 20, name).collect()}
+    assert first and again == first | {"someone else"}
+
+
+def test_a_store_read_lists_a_bounded_number_of_files(spark):
     from martlens.sources import sinks
 
-    store = fresh_location(spark, "compact-test")
     schema = spark.createDataFrame([], "k string, n long").schema
-    for batch in range(4):
-        sinks.increment_by_key(spark.createDataFrame([("a", 1), ("b", batch)], schema), store, batch)
-    sinks.compact_store(spark, store, schema, 1, lambda v: sinks.summed_counters(v, ["k"], "n"))
-    sinks.increment_by_key(spark.createDataFrame([("a", 5)], schema), store, 4)
-    current = sinks.read_store(spark, store, schema)
-    totals = {r.k: r.n for r in sinks.summed_counters(current, ["k"], "n").collect()}
-    assert totals == {"a": 9, "b": 6}
-    plan = current._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id#" in plan and " > 1)" in plan
-    assert "_snapshots" in plan
-    before = sinks.read_store(spark, store, schema, before_batch=1)
-    assert {r.k: r.n for r in sinks.summed_counters(before, ["k"], "n").collect()} == {"a": 1, "b": 0}
-    assert before.where(F.col("batch_id") == 0).count() == 2
-
-
-def test_current_table_is_the_newest_replacement(spark):
-    from martlens.sources.sinks import read_current_table
-
-    path = fresh_location(spark, "versions-test")
-    schema = spark.createDataFrame([], "user_id string").schema
-    replace_table(spark.createDataFrame([("x",), ("y",)], schema), path)
-    replace_table(spark.createDataFrame([("z",)], schema), path)
-    assert [r.user_id for r in read_current_table(spark, path, schema).collect()] == ["z"]
+    reduce = lambda v: sinks.summed_counters(v, ["k"], "n")
+    store = sinks.BatchStore(spark, fresh_location(spark, "store-test"), schema, reduce, period=2)
+    listed = []
+    for batch in range(9):
+        for _ in range(2):  # every batch is retried once
+            store.write(spark.createDataFrame([("a", 1), ("b", batch)], schema).coalesce(1), batch)
+        listed.append(len(store.read().inputFiles()))
+        assert {r.k: r.n for r in store.state().collect()} == {"a": batch + 1, "b": sum(range(batch + 1))}
+    assert max(listed[2:]) <= max(listed[2:4])
+    assert {r.k: r.n for r in store.state(before_batch=8).collect()} == {"a": 8, "b": 28}
