@@ -1,10 +1,11 @@
-"""Cutting lineage into storage that every executor shares."""
+"""Shared storage for intermediate results, and other helpers of the corpus operators."""
 
 from __future__ import annotations
 
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -37,3 +38,14 @@ def unused_name(df: DataFrame, base: str) -> str:
         n += 1
         name = f"{base}_{n}"
     return name
+
+
+def hashed_sample(df: DataFrame, key: str, rows: int, seed: int = 17) -> DataFrame:
+    """About ``rows`` rows of ``df`` and never more than twice that, chosen by a hash of ``key``.
+
+    Tasks drop the other rows before anything is gathered, so a sample of a
+    huge table costs a scan. Rows that repeat a key count once.
+    """
+    share = min(1.0, rows / max(1, df.count()))
+    place = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 40))
+    return df.where(place < int(share * (1 << 40)) + 1).dropDuplicates([key]).limit(2 * rows)

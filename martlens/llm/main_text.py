@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlens.llm.lineage import hashed_sample
 from martlens.llm.logistic import fit_logistic
 
 #: Elements whose text is never shown as text of the page.
@@ -199,12 +200,12 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
 
 
 def shape_weights(pages: DataFrame, html: str = "html", sample_pages: int = 1000, seed: int = 17) -> np.ndarray:
-    """Trains the shape classifier on blocks of ``sample_pages`` pages at most whose elements are telling.
+    """Trains the shape classifier on blocks of about ``sample_pages`` pages whose elements are telling.
 
     Half the log-odds are kept, as shape alone says less than a page's own
     markup. Pages without telling elements give weights of 0.
     """
-    sample = pages.select(html).where(F.length(html) < 1 << 20).orderBy(F.xxhash64(html, F.lit(seed))).limit(sample_pages)
+    sample = hashed_sample(pages.select(html).where(F.length(html) < 1 << 20), html, sample_pages, seed)
 
     def shapes(batches):
         for batch in batches:

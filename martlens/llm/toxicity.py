@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlens.llm.lineage import hashed_sample
 from martlens.llm.logistic import fit_logistic, sigmoid
 
 #: Insults known beforehand.
@@ -161,7 +162,7 @@ class ToxicityModel:
         return score(text)
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, seed: int = 17) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000, seed: int = 17) -> ToxicityModel:
     """Learns from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1).
 
     Labels are used for the lexicon and the share of toxic texts, from
@@ -171,7 +172,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, seed: i
     the insults known beforehand tell.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id", F.lit(seed)), "toxic").limit(sample_rows)
+    chosen = hashed_sample(chosen, "doc_id", sample_rows // 2, seed)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     lexicon = learn_lexicon(sample)
     entries = len(lexicon.entries)

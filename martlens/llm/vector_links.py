@@ -25,7 +25,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from martlens.llm.components import connected_components
-from martlens.llm.lineage import checkpointed
+from martlens.llm.lineage import checkpointed, hashed_sample
 
 BASKET_ROWS, TABLES = 256, 4
 #: Vectors that are introduced to one vector's neighbours at a time.
@@ -166,7 +166,7 @@ def counted_links(units: DataFrame, placed: DataFrame, min_cosine: float) -> Dat
 
 def audited_recall(units: DataFrame, placed: DataFrame, min_cosine: float, sample: int, seed: int) -> float:
     """The share of a sample's true links, from a full search, whose ends are in one component."""
-    asked = units.orderBy(F.xxhash64("id", F.lit(seed))).limit(sample).select("id", "unit").toPandas()
+    asked = hashed_sample(units.select("id", "unit"), "id", sample, seed).toPandas()
     if not len(asked):
         return 1.0
     x, ids = _matrix(asked["unit"]), asked["id"].to_numpy()
