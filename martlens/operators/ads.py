@@ -191,7 +191,9 @@ def replay_admission(
     Users already on ``blacklist`` are dropped; every other click is kept with
     its batch and whether the threshold rule admitted it.
     """
-    kept = drop_listed_users(clicks, blacklist)
+    # Parsed clicks always have a user. Saying so here gives the ban rule and the join below
+    # equal inputs, so the deduplicated log is shuffled once and reused.
+    kept = drop_listed_users(clicks.where(F.col("user_id").isNotNull()), blacklist)
     return apply_bans(kept, ban_events(kept, threshold), lag_batches)
 
 

@@ -141,8 +141,9 @@ def ad_clicks_per_minute(spark: SparkSession, root: str, threshold: int = ads.DE
 
 
 def _tagged(spark: SparkSession, root: str, threshold: int) -> DataFrame:
-    clicks, blacklist = _clicks(spark, root), _blacklist(spark, root)
-    return ads.tag_clicks(clicks, blacklist, ads.ban_events(ads.drop_listed_users(clicks, blacklist), threshold))
+    """Listed users keep that reason whether or not the rule would ban them too, so the rule may see all clicks."""
+    clicks = _clicks(spark, root).where(F.col("user_id").isNotNull())
+    return ads.tag_clicks(clicks, _blacklist(spark, root), ads.ban_events(clicks, threshold))
 
 
 def blocked_click_share(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:

@@ -23,6 +23,7 @@ from martlens.operators.cohort import (
     filter_ages,
     filter_dates,
 )
+from martlens.session import fresh_location
 from martlens.sources.sinks import append_rows
 
 CATEGORY_REPORT = T.StructType(
@@ -75,9 +76,12 @@ def category_report_job(
     task_id: str | None = None,
     n: int = 10,
     legacy_ages: bool = False,
+    jdbc_properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Top-n categories of a cohort and the top-n sessions of each, under one task id.
 
+    ``jdbc_properties`` (user, password, driver) go with ``jdbc:`` targets.
+
     Both reports reduce actions per user before joining the cohort's users,
     so the hot users cost a few rows each. The category rows are appended
     first and read back, and the session report ranks sessions of exactly the
@@ -89,18 +93,20 @@ def category_report_job(
     top = with_task_id(
         rank_categories(cohort_category_counts(acts, people), n).drop("rank"), task
     )
-    append_rows(top, category_target, table="category_top10")
-    stored = read_report(spark, category_target, CATEGORY_REPORT, "category_top10").where(
+    append_rows(top, category_target, jdbc_properties, table="category_top10")
+    stored = read_report(spark, category_target, CATEGORY_REPORT, "category_top10", jdbc_properties).where(
         F.col("task_id") == F.lit(task)
     )
     sessions = with_task_id(cohort_top_sessions(acts, people, stored, n), task)
-    append_rows(sessions, session_target, table="top10_cid_top10_sid_count")
+    append_rows(sessions, session_target, jdbc_properties, table="top10_cid_top10_sid_count")
     return stored
 
 
-def read_report(spark: SparkSession, target: str, schema: T.StructType, table: str) -> DataFrame:
+def read_report(
+    spark: SparkSession, target: str, schema: T.StructType, table: str, jdbc_properties: dict[str, str] | None = None
+) -> DataFrame:
     if target.startswith("jdbc:"):
-        return spark.read.jdbc(target, table)
+        return spark.read.jdbc(target, table, properties=jdbc_properties or {})
     return spark.read.schema(schema).parquet(target)
 
 
@@ -156,12 +162,17 @@ def area_top_products_job(
     products: DataFrame,
     target: str,
     n: int = 3,
+    jdbc_properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Append each area's top products with a city remark to the area report table.
 
-    Takes no cohort arguments: every date and user counts. Returns the
-    report table as stored.
+    Takes no cohort arguments: every date and user counts. Returns the rows
+    of this run; the table, which has no run id, keeps those of earlier ones.
+    ``jdbc_properties`` (user, password, driver) go with a ``jdbc:`` target.
     """
     rows = area_top_products_sql(spark, actions, cities, products, n)
-    append_rows(rows, target, table="area_product_top3_info")
-    return read_report(spark, target, AREA_REPORT, "area_product_top3_info")
+    run = fresh_location(spark, "area-report-run")
+    rows.write.parquet(run)
+    rows = spark.read.schema(AREA_REPORT).parquet(run)
+    append_rows(rows, target, jdbc_properties, table="area_product_top3_info")
+    return rows

@@ -44,6 +44,10 @@ def replace_table(df: DataFrame, name: str, location: str, partition_by: Sequenc
     return spark.table(name)
 
 
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    df.write.jdbc(url, table, mode="append", properties=properties)
+
+
 def append_rows(df: DataFrame, target: str, jdbc_properties: dict[str, str] | None = None,
                 table: str | None = None, batch_size: int = 1000) -> None:
     """Append ``df`` to a relational table (``jdbc:`` URL) or to a Parquet table path.
@@ -55,7 +59,7 @@ def append_rows(df: DataFrame, target: str, jdbc_properties: dict[str, str] | No
             raise ValueError("a JDBC target needs a table name")
         props = dict(jdbc_properties or {})
         props.setdefault("batchsize", str(batch_size))
-        df.write.jdbc(target, table, mode="append", properties=props)
+        write_jdbc(df, target, table, props)
     else:
         df.write.mode("append").parquet(target)
 

@@ -36,7 +36,42 @@ def test_area_report_job_appends(spark, sf001):
     out = f"{fresh_location(spark, 'area-test')}/report"
     args = [read_table(spark, sf001, t) for t in ("user_visit_action", "city_info", "product_info")]
     first = reports.area_top_products_job(spark, *args, out).count()
-    assert reports.area_top_products_job(spark, *args, out).count() == 2 * first
+    assert reports.area_top_products_job(spark, *args, out).count() == first
+    assert spark.read.parquet(out).count() == 2 * first
+
+
+def test_jobs_pass_credentials_on(spark, sf001, monkeypatch, tmp_path):
+    """No database runs here, so the write is replaced and only its arguments are checked."""
+    from martlens import __main__ as commands
+
+    written = []
+    monkeypatch.setattr("martlens.sources.sinks.write_jdbc", lambda df, url, table, properties: written.append((url, table, properties)))
+    secrets = tmp_path / "report.properties"
+    secrets.write_text("user=reporter\npassword=made up for the test\n")
+    commands.main(["area-report", sf001, "jdbc:mysql://db/shop", "--jdbc-properties", str(secrets)])
+    assert written == [
+        ("jdbc:mysql://db/shop", "area_product_top3_info", {"user": "reporter", "password": "made up for the test", "batchsize": "1000"})
+    ]
+
+
+def test_category_report_and_stream_run_from_the_command_line(spark, sf001, data_dir):
+    from martlens import __main__ as commands
+
+    out = fresh_location(spark, "commands")
+    commands.main(["category-report", sf001, f"{out}/categories", f"{out}/sessions", "--start-date", "2026-03-10", "--end-age", "40"])
+    assert spark.read.parquet(f"{out}/categories").count() == 10
+    topic = spark.read.parquet(f"{data_dir}/sf0.001/ads_log.parquet")
+    topic.write.parquet(f"{out}/topic")
+    commands.main(["ads-stream", str(data_dir / "sf0.001"), f"{out}/job", "--replay", f"{out}/topic", "--threshold", "20"])
+    assert spark.read.parquet(f"{out}/job/admitted_clicks").count() > 0
+
+
+def test_the_log_is_read_and_deduplicated_once(spark, sf001):
+    for report in (ad_reports.ad_click_totals, ad_reports.blocked_clicks_by_reason, ad_reports.blocked_click_share):
+        rows = report(spark, sf001)
+        rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert plan.count("FileScan parquet [kafka_partition") == 1 and "ReusedExchange" in plan, report.__name__
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
