@@ -227,10 +227,9 @@ def encoded(df: DataFrame, text: str | Column, tokenizer_path: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(spec.value)
         for batch in batches:
-            ids: list[bytes] = []
             texts = batch.fillna("").tolist()
             for start in range(0, len(texts), 500):
-                ids += encoder.encode(texts[start : start + 500])
-            yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(x) for x in ids]})
+                ids = encoder.encode(texts[start : start + 500])
+                yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(x) for x in ids]})
 
     return encode(text)
