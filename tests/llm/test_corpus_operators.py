@@ -13,6 +13,7 @@ from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,7 +136,10 @@ def test_secrets_equal_a_scan_without_an_index(spark, odd_docs):
         for order, rule in enumerate(secret_scan.RULES):
             expected += [(m.start(), order, m.end(), rule.kind) for m in rule.regex().finditer(row.text or "") if len(m[rule.group]) >= rule.least]
         assert [(s.start, s.end, s.kind) for s in row.found] == [(a, b, kind) for a, _, b, kind in sorted(expected)]
-        assert row.clean == row.text if not expected else not secret_scan.find_secrets(__import__("pandas").Series([row.clean]))[0]
+        if expected:
+            assert not secret_scan.find_secrets(pd.Series([row.clean]))[0]
+        else:
+            assert row.clean == row.text
 
 
 def test_trigram_queries_of_rules():
