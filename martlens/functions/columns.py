@@ -53,3 +53,17 @@ def normalized_text(col: Column | str) -> Column:
     """Trimmed and lower-cased text, for matching user-typed values."""
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(F.trim(c))
+
+
+def utc_seconds(text: Column | str) -> Column:
+    """Seconds since 1970 of a UTC time written ``yyyy-MM-dd HH:mm:ss``; null if it isn't a real time in that form."""
+    t = F.col(text) if isinstance(text, str) else text
+    time = F.when(t.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), t).try_cast("timestamp_ntz")
+    days = F.unix_date(time.cast("date")).cast("long")
+    return days * 86_400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
+def day_of_seconds(seconds: Column | str) -> Column:
+    """The UTC calendar day of seconds since 1970."""
+    s = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.date_from_unix_date(F.floor(s / 86_400).cast("int"))

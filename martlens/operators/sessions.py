@@ -59,12 +59,9 @@ def next_page(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "hour", F.substring("action_time", 1, HOUR_PREFIX)
     )
     in_hour = Window.partitionBy(*keys, "hour").orderBy("action_time", "page_id")
-    stepped = rows.select(
-        "*",
-        F.lead("page_id").over(in_hour).alias("next_in_hour"),
-        F.row_number().over(in_hour).alias("pos"),
-    )
-    firsts = stepped.where(F.col("pos") == 1).select(*keys, "hour", F.col("page_id").alias("first_page"))
+    stepped = rows.withColumn("next_in_hour", F.lead("page_id").over(in_hour))
+    first = F.min(F.struct("action_time", "page_id"))["page_id"]
+    firsts = rows.groupBy(*keys, "hour").agg(first.alias("first_page"))
     following = firsts.withColumn(
         "next_hour_page", F.lead("first_page").over(Window.partitionBy(*keys).orderBy("hour"))
     ).select(*keys, "hour", "next_hour_page")
@@ -85,30 +82,14 @@ def page_flow_from_steps(
     reduced to counts per (page, next page), so the join to the pairs is
     small.
     """
-    per_step = steps.groupBy(*by, "page_id", "next_page_id").agg(F.count(F.lit(1)).alias("n"))
-    visits = per_step.groupBy(*by, "page_id").agg(F.sum("n").alias("visits"))
-    jumps = per_step.where(F.col("next_page_id").isNotNull()).select(
-        *by, "page_id", "next_page_id", F.col("n").alias("jumps")
-    )
-    with_visits = pairs.join(
-        visits.withColumnRenamed("page_id", "from_page"), [*by, "from_page"], "left"
-    )
-    with_jumps = with_visits.join(
-        jumps.withColumnRenamed("page_id", "from_page").withColumnRenamed("next_page_id", "to_page"),
-        [*by, "from_page", "to_page"],
-        "left",
-    )
-    visits_col = F.coalesce(F.col("visits"), F.lit(0)).cast("long")
-    jumps_col = F.coalesce(F.col("jumps"), F.lit(0)).cast("long")
-    return with_jumps.select(
-        *by,
-        F.col("position").cast("int").alias("position"),
-        F.col("from_page").cast("long").alias("from_page"),
-        F.col("to_page").cast("long").alias("to_page"),
-        visits_col.alias("visits"),
-        jumps_col.alias("jumps"),
-        F.when(visits_col > 0, jumps_col.cast("double") / visits_col.cast("double")).alias("rate"),
+    per_step = steps.groupBy(*by, F.col("page_id").alias("from_page"), "next_page_id").agg(F.count(F.lit(1)).alias("n"))
+    jumped = F.when(F.col("next_page_id") == F.col("to_page"), F.col("n"))
+    counts = (
+        pairs.join(per_step, [*by, "from_page"], "left")
+        .groupBy(*by, "position", "from_page", "to_page")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("visits"), F.coalesce(F.sum(jumped), F.lit(0)).alias("jumps"))
     )
+    return counts.withColumn("rate", F.when(F.col("visits") > 0, F.col("jumps") / F.col("visits")))
 
 
 def page_flow_conversion(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW) -> DataFrame:

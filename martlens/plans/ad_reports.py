@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.operators import ads
+from martlens.operators import ad_effects, ads
 from martlens.session import fresh_location
 from martlens.sources.sinks import replace_table
 from martlens.sources.tables import read_table
@@ -172,3 +172,12 @@ def counter_and_ranking_key_values(
 def blocked_clicks_by_reason(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
     """Per day, blocked clicks split by why: listed before the stream, or banned by the rule."""
     return ads.blocked_clicks_by_reason(_tagged(spark, root, threshold))
+
+
+def ads_per_user_daily_reach(spark: SparkSession, root: str, threshold: int = ads.DEFAULT_THRESHOLD) -> DataFrame:
+    return ad_effects.daily_ad_reach(_clicks(spark, root), _blacklist(spark, root), threshold)
+
+
+def ad_order_attribution(spark: SparkSession, root: str, window_hours: int = 24) -> DataFrame:
+    actions = read_table(spark, root, "user_visit_action")
+    return ad_effects.ad_order_attribution(_clicks(spark, root), actions, window_hours)

@@ -1,12 +1,11 @@
 """Reports for every queued request at once, each over its own cohort.
 
 Instead of looping over requests on the driver, the requests become rows
-that join the data. Bounds are turned into equi-join keys: each request is
-paired with the distinct date values and the distinct ages it admits (two
-small tables, since dates and ages have few distinct values), and the data
-joins those pairs on ``date`` and ``age``. Category counts are first reduced
-to (date, age, category), so the per-request join multiplies a small table
-of counts, not users or actions.
+that join the data. Category counts are first reduced to the cells that
+cohorts are made of, such as (date, age, category), and the requests' bounds
+select among these few rows. Page flows need the actions themselves; there
+each request is paired with the distinct dates and ages it admits, and the
+data joins those pairs on ``date`` and ``age``.
 """
 
 from __future__ import annotations
@@ -14,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlens.functions.columns import normalized_text
 from martlens.functions.conditions import parse_conditions
 from martlens.operators.categories import category_counts, ranking_order
-from martlens.operators.joins import count_at_most
+from martlens.operators.joins import broadcast_if_small, count_at_most
 from martlens.operators.ranking import top_n_per_group
 from martlens.operators.sessions import next_page, page_flow_from_steps
 
@@ -75,6 +75,22 @@ def _with_request(rows: DataFrame, dates: DataFrame, ages: DataFrame) -> DataFra
     ).drop(ages["request_id"]).drop("request_age")
 
 
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("click_count", "order_count", "pay_count")]
+
+
+def _ranked_per_request(cells: DataFrame, conds: DataFrame, admitted: Column, n: int) -> DataFrame:
+    """Top-n categories per request from counts per cohort cell; ``admitted`` says which cells a request takes."""
+    counts = cells.join(broadcast_if_small(conds, SMALL_ROWS), admitted).groupBy("request_id", "category_id").agg(*_totals())
+    ranked = top_n_per_group(counts, ["request_id"], ranking_order(), n)
+    return ranked.select("request_id", "rank", "category_id", "click_count", "order_count", "pay_count")
+
+
+def _in_bounds() -> Column:
+    dates = _date_ok(F.col("date"), F.col("start_date"), F.col("end_date"))
+    return dates & _age_ok(F.col("age"), F.col("start_age"), F.col("end_age"))
+
+
 def category_reports_per_request(
     requests: DataFrame, actions: DataFrame, users: DataFrame, n: int = 10
 ) -> DataFrame:
@@ -82,29 +98,41 @@ def category_reports_per_request(
 
     A request's cohort depends only on an action's date and its user's age,
     so counts are reduced to (date, age, category) before any request is
-    involved: the per-request join then multiplies a table bounded by dates x
-    ages x categories, never users or actions.
+    involved: the requests then meet a table bounded by dates x ages x
+    categories, never users or actions.
     """
-    conds = parse_conditions(requests)
+    conds = parse_conditions(requests).select("request_id", "start_date", "end_date", "start_age", "end_age")
     per_user_day = category_counts(actions, by=("date", "user_id"))
-    per_age_day = (
-        per_user_day.join(users.select("user_id", "age"), "user_id", "inner")
-        .groupBy("date", "age", "category_id")
-        .agg(
-            F.sum("click_count").alias("click_count"),
-            F.sum("order_count").alias("order_count"),
-            F.sum("pay_count").alias("pay_count"),
-        )
+    cells = per_user_day.join(users.select("user_id", "age"), "user_id").groupBy("date", "age", "category_id").agg(*_totals())
+    return _ranked_per_request(cells, conds, _in_bounds(), n)
+
+
+def category_reports_with_profiles(
+    requests: DataFrame, actions: DataFrame, users: DataFrame, n: int = 10
+) -> DataFrame:
+    """The same ranking, over cohorts that profession, gender and city lists narrow further.
+
+    Professions and genders compare trimmed and lower-cased; a null value is
+    in no list. Requests without a list take all.
+    """
+    normalized = lambda name: F.transform(name, normalized_text).alias(f"{name}_in")
+    conds = parse_conditions(requests).select(
+        "request_id", "start_date", "end_date", "start_age", "end_age",
+        normalized("professionals"), normalized("gender"),
+        F.transform("city", lambda c: c.try_cast("long")).alias("city_in"),
     )
-    dates, ages = _request_keys(conds, actions, users)
-    cohort = _with_request(per_age_day, dates, ages)
-    counts = cohort.groupBy("request_id", "category_id").agg(
-        F.sum("click_count").cast("long").alias("click_count"),
-        F.sum("order_count").cast("long").alias("order_count"),
-        F.sum("pay_count").cast("long").alias("pay_count"),
+    people = users.select(
+        "user_id", "age", normalized_text("professional").alias("profession"), normalized_text("gender").alias("gender")
     )
-    ranked = top_n_per_group(counts, ["request_id"], ranking_order(), n)
-    return ranked.select("request_id", "rank", "category_id", "click_count", "order_count", "pay_count")
+    cells = (
+        category_counts(actions, by=("date", "city_id", "user_id"))
+        .join(people, "user_id")
+        .groupBy("date", "city_id", "age", "profession", "gender", "category_id")
+        .agg(*_totals())
+    )
+    listed = lambda wanted, value: F.col(wanted).isNull() | F.coalesce(F.array_contains(wanted, F.col(value)), F.lit(False))
+    profile = listed("professionals_in", "profession") & listed("gender_in", "gender") & listed("city_in", "city_id")
+    return _ranked_per_request(cells, conds, _in_bounds() & profile, n)
 
 
 def page_flow_per_request(requests: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:

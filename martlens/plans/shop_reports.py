@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlens.functions.conditions import parse_conditions
+from martlens.operators import behaviour
 from martlens.operators import categories as cat
 from martlens.operators import cohort as coh
 from martlens.operators import products as prod
@@ -185,6 +186,32 @@ def category_reports_per_request(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def category_reports_with_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return requests.category_reports_with_profiles(
+        read_table(spark, root, "report_requests"), _actions(spark, root), _users(spark, root)
+    )
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.user_retention(_actions(spark, root))
+
+
+def daily_site_report(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.daily_site_report(_actions(spark, root))
+
+
+def session_funnel_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.session_funnel_by_area(_actions(spark, root), _cities(spark, root))
+
+
+def search_keyword_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.search_keyword_outcomes(_actions(spark, root))
+
+
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.related_products(_actions(spark, root))
+
+
 def page_flow_per_request(spark: SparkSession, root: str) -> DataFrame:
     return requests.page_flow_per_request(
         read_table(spark, root, "report_requests"), _actions(spark, root), _users(spark, root)
