@@ -4,14 +4,15 @@ Every distinct vector keeps a list of its nearest neighbours so far. The first
 lists come from small baskets of vectors on the same side of random planes.
 Then, round by round, the neighbours of each vector, and the vectors that have
 it as a neighbour, are introduced to each other, since neighbours of
-neighbours are likely neighbours. A list that is full of links (pairs at or
-above the wanted cosine) is enlarged, so dense groups don't crowd out links.
-Recall is audited against a full search for a sample, and further rounds
-follow while it falls short.
-
-Only edges that reach the wanted cosine stay. They define components, and
-within each component all vectors are compared in blocks, which makes its link
-counts exact however dense it is. Equal vectors count as one until the end.
+neighbours are likely neighbours. Recall is audited against a full search for a
+sample, and further rounds follow while it falls short.
+
+The lists only steer the search. Links (pairs at or above the wanted cosine)
+don't need a place in them: each comparison also joins all vectors that its
+links connect, so dense groups don't crowd out weaker links. The joins define
+components, and within each component all vectors are compared in blocks, which
+makes its link counts exact however dense it is. Equal vectors count as one
+until the end.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ BASKET_ROWS, TABLES = 256, 4
 #: Vectors that are introduced to one vector's neighbours at a time.
 INTRODUCED = 64
 COMPARED_BLOCK = 2048
-EDGES = "a long, b long, cosine float"
+#: Where ``joined`` is set, links connect ``a`` with ``b``; other edges belong to the list of ``a``.
+EDGES = "a long, b long, cosine float, joined boolean"
 
 
 def unit_vectors(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -52,26 +54,47 @@ def unit_vectors(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return rows.mapInPandas(scale, "id long, unit binary")
 
 
-def _matrix(packed: pd.Series, kind: type = np.float64) -> np.ndarray:
-    return np.frombuffer(b"".join(packed), kind).reshape(len(packed), -1)
+def _matrix(packed: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(packed)).reshape(len(packed), -1)
 
 
-def _nearest(ids: np.ndarray, cosines: np.ndarray, k: int, floor: np.ndarray) -> pd.DataFrame:
-    """The ``k`` nearest others of each row, above its ``floor``, as edges."""
+def _edges(a: np.ndarray, b: np.ndarray, cosine: np.ndarray | float, joined: bool) -> pd.DataFrame:
+    return pd.DataFrame({"a": a, "b": b, "cosine": np.float32(cosine), "joined": joined})
+
+
+def _joins(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
+    """An edge from every row that has links to the smallest id that they reach from it."""
+    least, rest = ids.copy(), linked.any(1)
+    while rest.any():
+        reached = new = np.arange(len(ids)) == rest.argmax()
+        while new.any():
+            new = linked[new].any(0) & ~reached
+            reached = reached | new
+        least[reached] = ids[reached].min()
+        rest &= ~reached
+    moved = least != ids
+    return _edges(ids[moved], least[moved], 1, True)
+
+
+def _compared(ids: np.ndarray, x: np.ndarray, k: int, floor: np.ndarray, min_cosine: float) -> list[pd.DataFrame]:
+    """The ``k`` nearest others of each row, above its ``floor``, and the joins by all links among the rows."""
+    cosines = x @ x.T
     np.fill_diagonal(cosines, -2)
     k = min(k, len(ids) - 1)
     best = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-    values = np.take_along_axis(cosines, best, 1)
+    values = np.take_along_axis(cosines, best, 1).astype(np.float32)
     row, column = np.nonzero(values > floor[:, None])
-    return pd.DataFrame({"a": ids[row], "b": ids[best[row, column]], "cosine": values[row, column]})
+    found = [_edges(ids[row], ids[best[row, column]], values[row, column], False)]
+    linked = cosines >= min_cosine
+    return [*found, _joins(ids, linked)] if linked.any() else found
 
 
 def _concat(parts: list[pd.DataFrame]) -> pd.DataFrame:
-    parts = [p for p in parts if len(p)]
-    return pd.concat(parts) if parts else pd.DataFrame({"a": [], "b": [], "cosine": []}).astype({"a": "int64", "b": "int64", "cosine": "float32"})
+    none = np.zeros(0, np.int64)
+    return pd.concat([p for p in parts if len(p)] or [_edges(none, none, np.zeros(0), False)])
 
 
-def first_neighbours(units: DataFrame, count: int, k: int, seed: int) -> DataFrame:
+def first_neighbours(units: DataFrame, count: int, k: int, min_cosine: float, seed: int) -> DataFrame:
     """Edges between vectors that share a basket in one of several random partitions."""
     bits = max(0, int(np.ceil(np.log2(max(1, count / BASKET_ROWS)))))
 
@@ -81,15 +104,15 @@ def first_neighbours(units: DataFrame, count: int, k: int, seed: int) -> DataFra
             planes = np.random.default_rng(seed).standard_normal((TABLES, x.shape[1], bits))
             for table in range(TABLES):
                 side = ((x @ planes[table]) > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(x), np.int64)
-                yield pd.DataFrame({"table": table, "basket": side, "id": batch["id"], "unit": [u.tobytes() for u in x.astype("f4")]})
+                yield pd.DataFrame({"table": table, "basket": side, "id": batch["id"], "unit": batch["unit"]})
 
     dealt = units.mapInPandas(deal, "table int, basket long, id long, unit binary")
     sizes = dealt.groupBy("table", "basket").agg(F.count("*").alias("size"))
     parts = F.ceil(F.col("size") / (2 * BASKET_ROWS))  # a crowded basket is dealt into several
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        x = _matrix(group["unit"], np.float32)
-        return _nearest(group["id"].to_numpy(), x @ x.T, k, np.full(len(x), -1.5)) if len(x) > 1 else _concat([])
+        ids = group["id"].to_numpy()
+        return _concat(_compared(ids, _matrix(group["unit"]), k, np.full(len(ids), -1.5), min_cosine) if len(ids) > 1 else [])
 
     return (
         dealt.join(sizes, ["table", "basket"])
@@ -99,18 +122,19 @@ def first_neighbours(units: DataFrame, count: int, k: int, seed: int) -> DataFra
     )
 
 
-def shortened(edges: DataFrame, k: int, longest: int, min_cosine: float) -> DataFrame:
-    """The ``k`` nearest per vector, or up to ``longest`` where more of them are links."""
-    nearest = W.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    ranked = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("rank", F.row_number().over(nearest))
-    return ranked.where((F.col("rank") <= k) | (F.col("rank") <= longest) & (F.col("cosine") >= min_cosine)).drop("rank")
+def shortened(edges: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest per vector, and every join."""
+    nearest = W.partitionBy("a", "joined").orderBy(F.desc("cosine"), "b")
+    once = edges.groupBy("a", "b", "joined").agg(F.max("cosine").alias("cosine")).select("a", "b", "cosine", "joined")
+    return once.withColumn("rank", F.row_number().over(nearest)).where(F.col("joined") | (F.col("rank") <= k)).drop("rank")
 
 
-def introduced(units: DataFrame, graph: DataFrame, k: int, tasks: int) -> DataFrame:
-    """Better edges found by comparing the neighbours of each vector with each other."""
-    worst = graph.groupBy("a").agg(F.min("cosine").alias("worst")).withColumnRenamed("a", "id")
+def introduced(units: DataFrame, lists: DataFrame, k: int, min_cosine: float, tasks: int) -> DataFrame:
+    """Better edges, and joins, found by comparing the neighbours of each vector with each other."""
+    full = F.when(F.count("*") >= k, F.min("cosine"))
+    worst = lists.groupBy("a").agg(full.alias("worst")).withColumnRenamed("a", "id")
     state = units.join(worst, "id", "left").select(F.col("id").alias("b"), "unit", F.coalesce("worst", F.lit(-1.5)).cast("float").alias("worst"))
-    met = graph.select("a", "b").union(graph.select("b", "a")).union(units.select("id", "id")).distinct()
+    met = lists.select("a", "b").union(lists.select("b", "a")).union(units.select("id", "id")).distinct()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batches = [b for b in batches if len(b)]
@@ -118,18 +142,18 @@ def introduced(units: DataFrame, graph: DataFrame, k: int, tasks: int) -> DataFr
             return
         rows = pd.concat(batches)
         hosts, guests, worst = rows["a"].to_numpy(np.int64), rows["b"].to_numpy(np.int64), rows["worst"].to_numpy(np.float32)
-        x = _matrix(rows["unit"]).astype(np.float32)
+        x = _matrix(rows["unit"])
         cuts = [0, *(np.flatnonzero(np.diff(hosts)) + 1).tolist(), len(hosts)]
         found = []
         for start, end in zip(cuts, cuts[1:]):
             for at in range(start, end, INTRODUCED):
                 part = slice(max(start, min(at, end - INTRODUCED)), min(at + INTRODUCED, end))
                 if part.stop - part.start > 1:
-                    found.append(_nearest(guests[part], x[part] @ x[part].T, k, worst[part]))
+                    found += _compared(guests[part], x[part], k, worst[part], min_cosine)
             if len(found) > 2000:
-                yield _concat(found).drop_duplicates(["a", "b"])
+                yield _concat(found).drop_duplicates(["a", "b", "joined"])
                 found = []
-        yield _concat(found).drop_duplicates(["a", "b"])
+        yield _concat(found).drop_duplicates(["a", "b", "joined"])
 
     return met.join(state, "b").select("a", "b", "unit", "worst").repartition(tasks, "a").sortWithinPartitions("a").mapInPandas(compare, EDGES)
 
@@ -198,14 +222,13 @@ def linked_vectors(
     units = checkpointed(known.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     count = units.count()
     tasks = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // 10_000)
-    near = min_cosine - 1e-4  # neighbour lists hold single precision
-    graph = checkpointed(shortened(first_neighbours(units, count, neighbours, seed), neighbours, neighbours, near))
+    graph = checkpointed(shortened(first_neighbours(units, count, neighbours, min_cosine, seed), neighbours))
     done = 0
     while True:
         for done in range(done + 1, done + 1 + rounds):
-            better = introduced(units.select("id", "unit"), graph, neighbours, tasks)
-            graph = checkpointed(shortened(graph.union(better), neighbours, neighbours << done, near))
-        placed = checkpointed(connected_components(_verified(units, graph.where(F.col("cosine") >= near), min_cosine)))
+            better = introduced(units.select("id", "unit"), graph.where("not joined"), neighbours, min_cosine, tasks)
+            graph = checkpointed(shortened(graph.union(better), neighbours))
+        placed = checkpointed(connected_components(graph.where("joined")))
         if done >= most_rounds or audited_recall(units, placed, min_cosine, audited, seed) >= recall:
             break
     links = units.select("id", "unit", "copies").join(placed, "id", "left").join(counted_links(units, placed, min_cosine), "id", "left")
@@ -217,15 +240,3 @@ def linked_vectors(
     return vectors.select(vec_id).join(of, F.col(vec_id) == F.col("id"), "left").select(
         vec_id, F.coalesce("n_links", F.lit(0)).alias("n_links"), alone.alias("component_id"), F.coalesce(F.col(vec_id) == alone, F.lit(False)).alias("kept")
     )
-
-
-def _verified(units: DataFrame, edges: DataFrame, min_cosine: float) -> DataFrame:
-    """The edges whose cosine reaches ``min_cosine`` in double precision."""
-
-    @F.pandas_udf("boolean")
-    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series(np.einsum("ij,ij->i", _matrix(left), _matrix(right)) >= min_cosine)
-
-    end = lambda side: units.select(F.col("id").alias(side), F.col("unit").alias(f"{side}_unit"))
-    once = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return once.join(end("a"), "a").join(end("b"), "b").where(linked("a_unit", "b_unit")).select("a", "b")

@@ -216,6 +216,19 @@ def test_vector_links_equal_a_full_comparison(spark):
     assert vector_links.linked_vectors(frame.limit(0)).count() == 0
 
 
+def test_weaker_links_join_two_dense_groups(spark):
+    rnd = np.random.default_rng(6)
+    middles = np.zeros((100, 64))
+    middles[:, 0], middles[50:, 1] = 1, 0.25
+    x = middles + 0.1 / 8 * rnd.standard_normal((100, 64))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    cosines = unit @ unit.T
+    assert cosines[:50, 50:].max() < np.sort(cosines[:50, :50])[:, -12:].min() and cosines.min() >= 0.94
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = vector_links.linked_vectors(frame, min_cosine=0.94).collect()
+    assert {(r.n_links, r.component_id) for r in rows} == {(99, 0)}
+
+
 def test_top_scores_equal_a_full_search(spark):
     x, frame = vector_rows(spark)
     whole = np.floor(256 * x).astype(np.int64)
