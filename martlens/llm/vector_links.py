@@ -5,7 +5,8 @@ lists come from small baskets of vectors on the same side of random planes.
 Then, round by round, the neighbours of each vector, and the vectors that have
 it as a neighbour, are introduced to each other, since neighbours of
 neighbours are likely neighbours. Recall is audited against a full search for a
-sample, and further rounds follow while it falls short.
+sample. While it falls short, new baskets and further rounds follow, and in the
+end a comparison of all vectors with each other.
 
 The lists only steer the search. Links (pairs at or above the wanted cosine)
 don't need a place in them: each comparison also joins all vectors that its
@@ -189,22 +190,39 @@ def counted_links(units: DataFrame, placed: DataFrame, min_cosine: float) -> Dat
 
 
 def audited_recall(units: DataFrame, placed: DataFrame, min_cosine: float, sample: int, seed: int) -> float:
-    """The share of a sample's true links, from a full search, whose ends are in one component."""
-    asked = hashed_sample(units.select("id", "unit"), "id", sample, seed).toPandas()
+    """The share of a vector's true links whose ends are in one component, averaged over the vectors of a sample that have links."""
+    at = units.select("id", "unit").join(placed, "id", "left").select("id", "unit", F.coalesce("component", "id").alias("component"))
+    asked = hashed_sample(at, "id", sample, seed).toPandas()
     if not len(asked):
         return 1.0
-    x, ids = _matrix(asked["unit"]), asked["id"].to_numpy()
+    x, ids, components = _matrix(asked["unit"]), asked["id"].to_numpy(), asked["component"].to_numpy()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            i, j = np.nonzero(_matrix(batch["unit"]) @ x.T >= min_cosine)
-            there = batch["id"].to_numpy()[i]
-            yield pd.DataFrame({"a": ids[j], "b": there})[there != ids[j]]
+            if len(batch):
+                linked = (_matrix(batch["unit"]) @ x.T >= min_cosine) & (batch["id"].to_numpy()[:, None] != ids)
+                met = linked & (batch["component"].to_numpy()[:, None] == components)
+                yield pd.DataFrame({"id": ids, "links": linked.sum(0), "met": met.sum(0)})[linked.any(0)]
 
-    true = units.select("id", "unit").mapInPandas(search, "a long, b long")
-    place = lambda side: placed.select(F.col("id").alias(side), F.col("component").alias(f"{side}_in"))
-    joined = true.join(place("a"), "a", "left").join(place("b"), "b", "left")
-    return joined.agg(F.avg(F.coalesce(F.col("a_in") == F.col("b_in"), F.lit(False)).cast("double"))).first()[0] or 1.0
+    true = at.mapInPandas(search, "id long, links long, met long").groupBy("id").agg((F.sum("met") / F.sum("links")).alias("share"))
+    share = true.agg(F.avg("share")).first()[0]
+    return 1.0 if share is None else share
+
+
+def all_joins(units: DataFrame, count: int, min_cosine: float) -> DataFrame:
+    """The joins by all links there are: each task compares the vectors of two blocks of bounded size."""
+    blocks = max(2, -(-count // COMPARED_BLOCK))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = units.select("id", "unit", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("own"), other.alias("other"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        x = _matrix(group["unit"])
+        linked = x @ x.T >= min_cosine
+        np.fill_diagonal(linked, False)
+        return _joins(group["id"].to_numpy(), linked)
+
+    pairs = dealt.where("own <> other").groupBy(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return pairs.applyInPandas(compare, EDGES)
 
 
 def linked_vectors(
@@ -222,14 +240,18 @@ def linked_vectors(
     units = checkpointed(known.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     count = units.count()
     tasks = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // 10_000)
-    graph = checkpointed(shortened(first_neighbours(units, count, neighbours, min_cosine, seed), neighbours))
-    done = 0
+    graph, done = None, 0
     while True:
+        near = first_neighbours(units.select("id", "unit"), count, neighbours, min_cosine, seed + done)
+        graph = checkpointed(shortened(graph.union(near) if graph else near, neighbours))
         for done in range(done + 1, done + 1 + rounds):
             better = introduced(units.select("id", "unit"), graph.where("not joined"), neighbours, min_cosine, tasks)
             graph = checkpointed(shortened(graph.union(better), neighbours))
         placed = checkpointed(connected_components(graph.where("joined")))
-        if done >= most_rounds or audited_recall(units, placed, min_cosine, audited, seed) >= recall:
+        if audited_recall(units, placed, min_cosine, audited, seed) >= recall:
+            break
+        if done >= most_rounds:
+            placed = checkpointed(connected_components(all_joins(units, count, min_cosine)))
             break
     links = units.select("id", "unit", "copies").join(placed, "id", "left").join(counted_links(units, placed, min_cosine), "id", "left")
     links = checkpointed(links.withColumn("component", F.coalesce("component", "id")))

@@ -229,6 +229,28 @@ def test_weaker_links_join_two_dense_groups(spark):
     assert {(r.n_links, r.component_id) for r in rows} == {(99, 0)}
 
 
+def test_recall_counts_every_vector_alike(spark):
+    x = np.repeat(np.eye(16), [20, *[2] * 15], axis=0) + 0.01 * np.random.default_rng(8).standard_normal((50, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    units = vector_links.unit_vectors(frame, "vec_id", "embedding")
+    group = spark.range(20).select("id", F.lit(0).cast("long").alias("component"))
+    recall = lambda placed: vector_links.audited_recall(units, placed, 0.95, 1000, 17)
+    assert recall(group) == pytest.approx(20 / 50)
+    assert recall(group.limit(0)) == 0
+
+
+def test_links_are_whole_when_the_rounds_run_out(spark, monkeypatch):
+    x, frame = vector_rows(spark)
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.95
+    place = components_of(len(x), lambda a, b: linked[a, b])
+    monkeypatch.setattr(vector_links, "BASKET_ROWS", 2)
+    monkeypatch.setattr(vector_links, "TABLES", 1)
+    monkeypatch.setattr(vector_links, "COMPARED_BLOCK", 300)
+    rows = vector_links.linked_vectors(frame, neighbours=1, rounds=1, most_rounds=2).where("vec_id < 900").collect()
+    assert all((r.n_links, r.component_id) == (linked[r.vec_id].sum() - 1, place[r.vec_id]) for r in rows)
+
+
 def test_top_scores_equal_a_full_search(spark):
     x, frame = vector_rows(spark)
     whole = np.floor(256 * x).astype(np.int64)
