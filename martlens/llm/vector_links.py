@@ -130,8 +130,12 @@ def shortened(edges: DataFrame, k: int) -> DataFrame:
     return once.withColumn("rank", F.row_number().over(nearest)).where(F.col("joined") | (F.col("rank") <= k)).drop("rank")
 
 
-def introduced(units: DataFrame, lists: DataFrame, k: int, min_cosine: float, tasks: int) -> DataFrame:
-    """Better edges, and joins, found by comparing the neighbours of each vector with each other."""
+def introduced(units: DataFrame, lists: DataFrame, k: int, min_cosine: float, tasks: int, turn: int) -> DataFrame:
+    """Better edges, and joins, found by comparing the neighbours of each vector with each other.
+
+    Where they are many, only those that a hash places close together are
+    compared; each ``turn`` has an order of its own, so others meet then.
+    """
     full = F.when(F.count("*") >= k, F.min("cosine"))
     worst = lists.groupBy("a").agg(full.alias("worst")).withColumnRenamed("a", "id")
     state = units.join(worst, "id", "left").select(F.col("id").alias("b"), "unit", F.coalesce("worst", F.lit(-1.5)).cast("float").alias("worst"))
@@ -156,7 +160,8 @@ def introduced(units: DataFrame, lists: DataFrame, k: int, min_cosine: float, ta
                 found = []
         yield _concat(found).drop_duplicates(["a", "b", "joined"])
 
-    return met.join(state, "b").select("a", "b", "unit", "worst").repartition(tasks, "a").sortWithinPartitions("a").mapInPandas(compare, EDGES)
+    guests = met.join(state, "b").select("a", "b", "unit", "worst").repartition(tasks, "a")
+    return guests.sortWithinPartitions("a", F.xxhash64("b", F.lit(turn))).mapInPandas(compare, EDGES)
 
 
 def counted_links(units: DataFrame, placed: DataFrame, min_cosine: float) -> DataFrame:
@@ -245,7 +250,7 @@ def linked_vectors(
         near = first_neighbours(units.select("id", "unit"), count, neighbours, min_cosine, seed + done)
         graph = checkpointed(shortened(graph.union(near) if graph else near, neighbours))
         for done in range(done + 1, done + 1 + rounds):
-            better = introduced(units.select("id", "unit"), graph.where("not joined"), neighbours, min_cosine, tasks)
+            better = introduced(units.select("id", "unit"), graph.where("not joined"), neighbours, min_cosine, tasks, done)
             graph = checkpointed(shortened(graph.union(better), neighbours))
         placed = checkpointed(connected_components(graph.where("joined")))
         if audited_recall(units, placed, min_cosine, audited, seed) >= recall:

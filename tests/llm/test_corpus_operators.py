@@ -239,6 +239,16 @@ def test_recall_counts_every_vector_alike(spark):
     assert recall(group.limit(0)) == 0
 
 
+def test_neighbours_of_a_crowded_vector_meet_others_each_turn(spark):
+    x = np.random.default_rng(9).standard_normal((300, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    units = vector_links.unit_vectors(frame, "vec_id", "embedding")
+    lists = spark.range(1, 300).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"), F.lit(-1.0).cast("float").alias("cosine"))
+    met = lambda turn: {(r.a, r.b) for r in vector_links.introduced(units, lists, 63, 2.0, 4, turn).collect()}
+    first, again, second = met(1), met(1), met(2)
+    assert first == again and len(second - first) > len(second) / 2
+
+
 def test_links_are_whole_when_the_rounds_run_out(spark, monkeypatch):
     x, frame = vector_rows(spark)
     unit = x / np.linalg.norm(x, axis=1)[:, None]
