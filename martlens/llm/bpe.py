@@ -91,9 +91,9 @@ class BytePairEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [self._cut(text) for text in texts]
         if len(self.remembered) > REMEMBERED_PIECES:
             self.remembered.clear()
+        cut = [self._cut(text) for text in texts]  # remembers the added tokens it meets
         known = self.remembered
         new = {piece for pieces in cut for piece in pieces if piece not in known}
         short: dict[int, list[tuple[str, bytes]]] = {}

@@ -6,6 +6,7 @@ All texts, vectors and credentials here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -124,6 +125,16 @@ def test_encoding_equals_the_tokenizers_library(spark, odd_docs):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_added_tokens_outlast_a_fresh_start(monkeypatch):
+    path = Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
+    encoder = bpe.BytePairEncoder(json.loads(path.read_text(encoding="utf-8")))
+    mark = encoder.encode(["<|endoftext|>"])
+    assert len(mark[0]) == 4
+    monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 1)
+    encoder.encode(["a few more words"])
+    assert encoder.encode(["<|endoftext|>"]) == mark
+
+
 def test_secrets_equal_a_scan_without_an_index(spark, odd_docs):
     key = "AKIA" + "Q7" * 8
     texts = [
