@@ -20,11 +20,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(queries.toxicity_model(spark, sf_dir, docs).scores("text") < 0.5)
 
 
+def with_row_key(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a unique number per row, and its column's name; ids can be null or repeat.
+
+    They are stored, so that a row keeps its number however often it is read.
+    """
+    ensure_checkpoint_dir(spark)
+    key, path = unused_name(docs, "row_key"), fresh_location(spark, "keyed")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), key
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    found = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    others = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    keyed, key = with_row_key(spark, docs)
+    found = simhash.near_duplicates(keyed, key, shingle_words=3, max_bits=3).select(key, "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key"))
+    firsts = found.join(keyed.select(key, "doc_id"), key).groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(firsts.select(F.col("first.key").alias(key)), key, "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +48,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, so that sources meet their target weights."""
-    copies = unused_name(docs, "copies")
-    taken = source_mix.mixed(docs).where("copies > 0").select("doc_id", F.col("copies").alias(copies))
-    repeated = docs.join(taken, "doc_id").withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    keyed, key = with_row_key(spark, docs)
+    copies = unused_name(keyed, "copies")
+    taken = source_mix.mixed(keyed, row_key=key).where("copies > 0").select(key, F.col("copies").alias(copies))
+    repeated = keyed.join(taken, key).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
     return repeated.select(*docs.columns)
 
 

@@ -27,7 +27,7 @@ from martlens.llm.lineage import checkpointed
 
 #: Words are runs of anything but ASCII white space.
 WORDS = r"[^\x20\x09-\x0D]+"
-SETTLED = "id long, source string, size long, source_size long, target double, part int, whole int, open double"
+SETTLED = "id long, source string, size long, source_size long, target double, part int, whole int, open double, row long"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3) -> DataFrame:
@@ -78,18 +78,21 @@ def settle(sizes: np.ndarray, parts: np.ndarray, random: np.random.Generator) ->
 def mixed(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
     weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3, seed: int = 17, group_rows: int = 2000, fan_in: int = 64,
+    row_key: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document: its id, ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
     Null and empty texts have size 0 and 0 copies. Repeated rows count each
     for itself. The same rows and ``seed`` give the same mix, however they
-    are partitioned. An empty table gives an empty result.
+    are partitioned. An empty table gives an empty result. ``row_key`` names a
+    column of unique longs to return as well, for ids that are null or repeat.
     """
     rows = checkpointed(
         docs.select(
             F.col(doc_id).cast("long").alias("id"),
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(F.col(text), F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
+            (F.col(row_key) if row_key else F.lit(0)).cast("long").alias("row"),
         )
     )
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
@@ -107,7 +110,7 @@ def mixed(
 
     def settled(last: bool):
         def settle_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-            group = group.sort_values(["id", "size"], ignore_index=True)
+            group = group.sort_values(["id", "size", "row"], ignore_index=True)
             random = np.random.default_rng([seed, zlib.crc32(repr(key).encode())])
             parts, held = settle(group["size"].to_numpy(float), group["open"].to_numpy(), random)
             if last and held is not None:
@@ -129,5 +132,6 @@ def mixed(
     for more in done[1:]:
         out = out.union(more)
     return out.select(
-        F.col("id").alias(doc_id), "size", "source_size", "target", (F.col("whole") + F.col("open")).cast("int").alias("copies")
+        F.col("id").alias(doc_id), "size", "source_size", "target", (F.col("whole") + F.col("open")).cast("int").alias("copies"),
+        *([F.col("row").alias(row_key)] if row_key else []),
     )

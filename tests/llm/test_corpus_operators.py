@@ -389,3 +389,12 @@ def test_pipeline_stages_on_odd_documents(spark):
     mixed = pipeline.mix_sources(spark, docs, "")
     assert mixed.columns == docs.columns and mixed.count() == 4
     assert not re.search("abcdefgh1234", str(clean.collect()))
+
+
+def test_pipeline_stages_tell_rows_apart_without_unique_ids(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    rows = [(None, "no id here"), (None, "no id here"), (7, "first text of seven"), (7, "another one with that number"), (8, "first text of seven")]
+    docs = spark.createDataFrame([(*r, "s", len(r[1])) for r in rows], "doc_id long, text string, source string, n_chars long")
+    texts = lambda df: sorted((r.doc_id or 0, r.text) for r in df.collect())
+    assert texts(pipeline.mix_sources(spark, docs, "")) == texts(docs)
+    assert texts(pipeline.drop_near_duplicates(spark, docs, "")) == sorted({(i or 0, t) for i, t in rows[:4]})
