@@ -5,13 +5,17 @@ Each takes the session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm import bpe, main_text, secret_scan, shuffled_shards, simhash, source_mix, top_scores, toxicity, vector_links
+from martlens.llm import (
+    bpe, centroid_clusters, main_text, quality, secret_scan, shuffled_shards, simhash, source_mix, target_resampling, top_scores,
+    toxicity, vector_links,
+)
 from martlens.llm.lineage import ensure_checkpoint_dir
 from martlens.session import fresh_location
 
@@ -115,3 +119,27 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """SimHash fingerprints and near-duplicate groups of all documents."""
     found = simhash.near_duplicates(read(spark, tables, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's cluster of eight, its distance, and how tight the clusters are."""
+    found = centroid_clusters.clustered(read(spark, tables, "embeddings"))
+    digest = lambda centroid: hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()
+    about = [(i, t, sum(found.inertia), digest(c)) for i, (t, c) in enumerate(zip(found.inertia, found.centroids))]
+    clusters = spark.createDataFrame(about, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.vectors.withColumnRenamed("id", "vec_id").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's quality, and whether its label was held out."""
+    docs, labels = read(spark, tables, "documents"), read(spark, tables, "labels")
+    model = quality.train(docs, labels.where(~held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.scores("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents drawn by how much they resemble the benchmark's texts."""
+    return target_resampling.resampled(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
