@@ -10,6 +10,10 @@ odd short line inside an article stays, a long sentence in a menu goes.
 The classifier adds two parts: what the enclosing elements say about
 themselves, and a logistic regression on the block's shape (length, links,
 punctuation), trained here on blocks whose elements leave no doubt.
+
+Names mislead on wrappers: ``<div class="with-sidebar">`` may hold the whole
+page, and so may a form. An element around the page's chief text is therefore
+no boilerplate, whatever it is called.
 """
 
 from __future__ import annotations
@@ -40,7 +44,7 @@ INLINE = frozenset(
 #: Elements that a sibling of the same kind, or for p any block, ends.
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-BOILERPLATE_ELEMENTS = frozenset("nav footer aside menu dialog".split()) | CONTROLS
+BOILERPLATE_ELEMENTS = frozenset("nav footer aside menu dialog".split()) | CONTROLS - {"form"}
 CONTENT_ELEMENTS = frozenset("article main".split())
 #: Whole words in class, id and role that name boilerplate.
 BOILERPLATE_NAMES = frozenset(
@@ -49,11 +53,17 @@ BOILERPLATE_NAMES = frozenset(
     "pagination pager footer header masthead sidebar aside widget related recommended share sharing social comment "
     "comments respond disqus replies reply complementary contentinfo search toolbar copyright legal disclaimer".split()
 )
+#: Those of them that name what readers wrote; the page's chief text is never in there.
+READER_NAMES = frozenset("comment comments respond disqus replies reply".split())
 CONTENT_NAMES = frozenset("article content main post entry story body".split())
 
 #: Log-odds of being content, by what the nearest telling element is.
 CUES = {"boilerplate": -8.0, "content": 4.0, "": 0.0}
 SMOOTHNESS = 1.5
+#: Weights of a block's shape, and the intercept, where no page has telling elements: long sentences without links are content.
+USUAL_SHAPE = (0.8, -3.0, 1.0, 0.0, -2.0)
+#: Without any content element, the element that holds this share of a page's text is its wrapper.
+WRAPPED_SHARE = 0.8
 
 
 @dataclass
@@ -65,15 +75,18 @@ class Block:
     link_share: float
 
 
-def _cue(tag: str, attrs: list[tuple[str, str | None]], outer: str) -> str:
-    names = {w for key, value in attrs if key in ("class", "id", "role") and value for w in re.findall(r"[a-z]+", value.lower())}
-    if outer == "boilerplate" or tag in BOILERPLATE_ELEMENTS or tag == "header" and outer != "content":
-        return "boilerplate"
-    if tag not in ("html", "body") and tag not in CONTENT_ELEMENTS and names & BOILERPLATE_NAMES:
+def _says(tag: str, attrs: list[tuple[str, str | None]]) -> str:
+    """What an element says about itself: boilerplate, named (boilerplate by its name alone), readers, header, main, article, content or nothing."""
+    if tag in BOILERPLATE_ELEMENTS:
         return "boilerplate"
-    if tag in CONTENT_ELEMENTS or tag not in ("html", "body") and names & CONTENT_NAMES:
-        return "content"
-    return outer
+    if tag in CONTENT_ELEMENTS:
+        return tag
+    if tag in ("html", "body"):
+        return ""
+    names = {w for key, value in attrs if key in ("class", "id", "role") and value for w in re.findall(r"[a-z]+", value.lower())}
+    if tag == "form" or names & BOILERPLATE_NAMES:
+        return "header" if tag == "header" else "readers" if names & READER_NAMES else "named"
+    return "header" if tag == "header" else "content" if names & CONTENT_NAMES else ""
 
 
 class _Blocks(HTMLParser):
@@ -81,8 +94,9 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int]] = [("", "", 0)]  # tag, cue, number
-        self.elements = 0
+        self.open: list[tuple[str, int]] = [("", 0)]  # tag, number
+        self.elements: list[tuple[int, str]] = [(0, "")]  # the enclosing element's number, and what this one says
+        self.inside: list[int] = []  # the innermost element of each block
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.unseen = 0
@@ -91,20 +105,21 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             level = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] not in INLINE)
-            parent = self.open[max(level - 1, 0)][2]
-            self.blocks.append(Block(text, self.open[-1][1], parent, level, min(1.0, self.linked / len(text))))
+            parent = self.open[max(level - 1, 0)][1]
+            self.blocks.append(Block(text, "", parent, level, min(1.0, self.linked / len(text))))
+            self.inside.append(self.open[-1][1])
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.flush()
             ends = SELF_CLOSING.get(tag, set()) | {"p"}
-            while self.open[-1][0] in ends or self.open[-1][0] in INLINE and any(t in ends for t, _, _ in self.open[-6:]):
+            while self.open[-1][0] in ends or self.open[-1][0] in INLINE and any(t in ends for t, _ in self.open[-6:]):
                 self.end_innermost()
         if tag in VOID:
             return
-        self.elements += 1
-        self.open.append((tag, _cue(tag, attrs, self.open[-1][1]), self.elements))
+        self.elements.append((self.open[-1][1], _says(tag, attrs)))
+        self.open.append((tag, len(self.elements) - 1))
         self.unseen += tag in UNSEEN
 
     def updatepos(self, i, j):
@@ -116,7 +131,7 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.flush()
-        if any(t == tag for t, _, _ in self.open):
+        if any(t == tag for t, _ in self.open):
             while self.open[-1][0] != tag:
                 self.end_innermost()
             self.end_innermost()
@@ -124,16 +139,55 @@ class _Blocks(HTMLParser):
     def handle_data(self, data):
         if not self.unseen:
             self.parts.append(data)
-            if any(t == "a" for t, _, _ in self.open[-3:]):
+            if any(t == "a" for t, _ in self.open[-3:]):
                 self.linked += len(data)
 
 
+    def wrappers(self) -> set[int]:
+        """The elements around the page's chief text: its ``main``, or else its longest article or other content element."""
+        size = [0] * len(self.elements)
+        for element, block in zip(self.inside, self.blocks):
+            size[element] += len(block.text)
+        for element in range(len(size) - 1, 0, -1):
+            size[self.elements[element][0]] += size[element]
+        written = [False]  # by readers
+        for outer, says in self.elements[1:]:
+            written.append(written[outer] or says == "readers")
+        for kind in ("main", "article", "content"):
+            told = (e for e, (_, says) in enumerate(self.elements) if says == kind and size[e] and not written[e])
+            chief = max(told, key=size.__getitem__, default=0)
+            if chief:
+                break
+        else:
+            chief = max((e for e in range(len(size)) if size[e] >= WRAPPED_SHARE * size[0]), default=0)
+        found = {chief}
+        while chief:
+            chief = self.elements[chief][0]
+            found.add(chief)
+        return found
+
+    def with_cues(self) -> list[Block]:
+        """The blocks, each with what the elements around it say: boilerplate if any does, else content if any does."""
+        around, cues = self.wrappers(), [""]
+        for element, (outer, says) in enumerate(self.elements[1:], 1):
+            told = cues[outer]
+            if told != "boilerplate":
+                if says == "boilerplate" or says in ("named", "readers") and element not in around or says == "header" and told != "content":
+                    told = "boilerplate"
+                elif says in ("main", "article", "content"):
+                    told = "content"
+            cues.append(told)
+        for element, block in zip(self.inside, self.blocks):
+            block.cue = cues[element]
+        return self.blocks
+
+
 def text_blocks(html: str | None) -> list[Block]:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    return parser.blocks
+    return parser.with_cues()
 
 
 def shape(block: Block) -> list[float]:
@@ -146,8 +200,9 @@ def content_labels(to_content: np.ndarray, to_boilerplate: np.ndarray, edges: li
 
     ``to_content[i]`` is paid if block i is labelled boilerplate and
     ``to_boilerplate[i]`` if content; an edge (i, j, w) costs w if its ends
-    differ. Flow is pushed along shortest paths until the source, content, is
-    cut off.
+    differ. Flow is pushed along rising distances from the source, content,
+    until no way is left, then distances are taken anew; in the end the source
+    is cut off.
     """
     direct = np.minimum(to_content, to_boilerplate)
     supply, demand = (to_content - direct).tolist(), (to_boilerplate - direct).tolist()
@@ -155,30 +210,43 @@ def content_labels(to_content: np.ndarray, to_boilerplate: np.ndarray, edges: li
     for i, j, w in edges:
         near[i][j] = near[i].get(j, 0) + w
         near[j][i] = near[j].get(i, 0) + w
+    ways = [list(others) for others in near]
     while True:
-        before = {i: i for i, s in enumerate(supply) if s > 1e-9}
-        queue, reached = deque(before), None
+        distance = {i: 0 for i, s in enumerate(supply) if s > 1e-9}
+        sources, queue, reached = list(distance), deque(distance), False
         while queue:
             i = queue.popleft()
-            if demand[i] > 1e-9:
-                reached = i
-                break
-            for j, room in near[i].items():
-                if room > 1e-9 and j not in before:
-                    before[j] = i
+            reached |= demand[i] > 1e-9
+            for j in ways[i]:
+                if near[i][j] > 1e-9 and j not in distance:
+                    distance[j] = distance[i] + 1
                     queue.append(j)
-        if reached is None:
-            return np.array([i in before for i in range(len(supply))], bool)
-        path = [reached]
-        while before[path[-1]] != path[-1]:
-            path.append(before[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min([supply[path[-1]], demand[reached], *(near[i][j] for i, j in steps)])
-        supply[path[-1]] -= flow
-        demand[reached] -= flow
-        for i, j in steps:
-            near[i][j] -= flow
-            near[j][i] += flow
+        if not reached:
+            return np.array([i in distance for i in range(len(supply))], bool)
+        tried = [0] * len(supply)
+        for source in sources:
+            path = [source]
+            while path and supply[source] > 1e-9:
+                i = path[-1]
+                if demand[i] > 1e-9:
+                    steps = list(zip(path, path[1:]))
+                    flow = min([supply[source], demand[i], *(near[a][b] for a, b in steps)])
+                    supply[source] -= flow
+                    demand[i] -= flow
+                    for a, b in steps:
+                        near[a][b] -= flow
+                        near[b][a] += flow
+                    path = [source]
+                elif tried[i] == len(ways[i]):
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
+                else:
+                    j = ways[i][tried[i]]
+                    if near[i][j] > 1e-9 and distance.get(j) == distance[i] + 1:
+                        path.append(j)
+                    else:
+                        tried[i] += 1
 
 
 def main_text(html: str | None, weights: np.ndarray) -> str:
@@ -199,22 +267,26 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
     return " ".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
-def shape_weights(pages: DataFrame, html: str = "html", sample_pages: int = 1000, seed: int = 17) -> np.ndarray:
+def shape_weights(pages: DataFrame, html: str = "html", sample_pages: int = 1000, sample_shapes: int = 200_000, seed: int = 17) -> np.ndarray:
     """Trains the shape classifier on blocks of about ``sample_pages`` pages whose elements are telling.
 
-    Half the log-odds are kept, as shape alone says less than a page's own
-    markup. Pages without telling elements give weights of 0.
+    Of the shapes found there, ``sample_shapes`` are used at most. Pages and
+    shapes are chosen by a hash, so the same table always gives the same
+    weights. Half the log-odds are kept, as shape alone says less than a page's
+    own markup. Pages without telling elements give USUAL_SHAPE.
     """
-    sample = hashed_sample(pages.select(html).where(F.length(html) < 1 << 20), html, sample_pages, seed)
+    sample = hashed_sample(pages.select(html), html, sample_pages, seed)
 
     def shapes(batches):
         for batch in batches:
             told = [(shape(b), b.cue == "content") for page in batch[html] for b in text_blocks(page) if b.cue]
-            yield pd.DataFrame({"shape": [s for s, _ in told], "content": [c for _, c in told]})
+            if told:
+                yield pd.DataFrame({"shape": [s for s, _ in told], "content": [c for _, c in told]})
 
-    rows = sample.mapInPandas(shapes, "shape array<double>, content boolean").groupBy("shape", "content").count().limit(200_000).toPandas()
+    rows = sample.mapInPandas(shapes, "shape array<double>, content boolean").distinct()
+    rows = rows.orderBy(F.xxhash64("shape", F.lit(seed)), "shape", "content").limit(sample_shapes).toPandas()
     if rows["content"].nunique() < 2:
-        return np.zeros(5)
+        return np.array(USUAL_SHAPE)
     return fit_logistic(np.array(rows["shape"].tolist()), rows["content"].to_numpy(float)) / 2
 
 

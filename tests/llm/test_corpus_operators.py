@@ -10,6 +10,7 @@ import json
 import os
 import random
 import re
+import time
 from itertools import product
 from pathlib import Path
 
@@ -351,6 +352,36 @@ def test_main_text_of_made_up_pages(spark):
     assert main_text.with_main_text(frame.limit(0)).count() == 0
 
 
+ARTICLE = "<p>The council met on Monday to discuss the bridge.</p><p>Building starts in spring, the mayor said.</p>"
+ASIDES = """<div class="sidebar"><a href=x>Home</a></div>
+  <div class="comments"><article><p>I never liked the bridge, said one reader, and I still don't.</p></article></div>"""
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="site with-sidebar"><article>{ARTICLE}</article>{ASIDES}</div>',
+    f'<div class="page has-sticky-header"><main>{ARTICLE}</main>{ASIDES}</div>',
+    f'<form id="page"><nav><a href=x>Menu</a></nav><div class="content">{ARTICLE}</div>{ASIDES}<input></form>',
+    f'<div id="sidebar-left-layout"><div>{ARTICLE * 4}</div>{ASIDES}</div>',
+    f"<div>{ARTICLE}</div><form><p>Subscribe to our newsletter.</p><input></form>",
+])
+def test_wrappers_named_like_boilerplate_keep_their_article(page):
+    text = main_text.main_text(page, np.array(main_text.USUAL_SHAPE))
+    assert text.startswith("The council met") and text.endswith("the mayor said.")
+    assert not any(part in text for part in ("Home", "Menu", "reader", "newsletter"))
+
+
+def test_pages_without_telling_elements_still_have_a_text(spark):
+    frame = spark.createDataFrame([(f"<div>{ARTICLE}</div><div><a href=x>Home</a></div>",)], "html string")
+    assert main_text.with_main_text(frame).first().text.startswith("The council met on Monday")
+
+
+def test_a_page_of_many_blocks_takes_seconds():
+    start = time.monotonic()
+    page = "".join(f"<div><p>Line {i} of a long and winding story.</p></div><div><a href=x>Next</a></div>" for i in range(20_000))
+    assert main_text.main_text(page, np.array(main_text.USUAL_SHAPE)).count("winding") == 20_000
+    assert time.monotonic() - start < 60
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir: Path, odd_docs):
     tables = str(data_dir / "sf0.1")
     labels = queries.read(spark, tables, "labels").select("doc_id", "toxic")
