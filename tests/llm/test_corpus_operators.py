@@ -377,8 +377,10 @@ def test_pages_without_telling_elements_still_have_a_text(spark):
 
 def test_a_page_of_many_blocks_takes_seconds():
     start = time.monotonic()
-    page = "".join(f"<div><p>Line {i} of a long and winding story.</p></div><div><a href=x>Next</a></div>" for i in range(20_000))
-    assert main_text.main_text(page, np.array(main_text.USUAL_SHAPE)).count("winding") == 20_000
+    line = "<div><p>And then came a line of the long and winding story that nobody had ever told before, not even at night.</p></div>"
+    page = (line * 3 + "<div><a href=x>Next</a></div>") * 10_000
+    text = main_text.main_text(page, np.array(main_text.USUAL_SHAPE))
+    assert text.count("winding") == 30_000 and "Next" not in text
     assert time.monotonic() - start < 60
 
 
