@@ -20,7 +20,7 @@ from martlens.operators import ads, cohort
 from martlens.plans import ad_reports, reports, shop_reports
 from martlens.session import build_session
 from martlens.sources.tables import read_table
-from martlens.streaming.ads_job import RealtimeAdsJob
+from martlens.streaming.ads_job import RealtimeAdsJob, ensure_blacklist
 from martlens.streaming.source import read_file_click_stream, read_kafka_click_stream
 
 
@@ -63,6 +63,7 @@ def _arguments() -> argparse.ArgumentParser:
     source.add_argument("--brokers", help="Kafka servers; runs until stopped")
     source.add_argument("--replay", help="folder of stored click records; stops after the last")
     stream.add_argument("--topic", default="ads_log")
+    stream.add_argument("--blacklist", help="folder of the blacklist shared with others; by default the job starts one from the stored table")
     stream.add_argument("--starting-offsets", default="latest")
     stream.add_argument("--threshold", type=int, default=ads.DEFAULT_THRESHOLD)
     single = job("report", "one report, stored in a new folder", "output")
@@ -83,11 +84,15 @@ def main(argv: list[str] | None = None) -> None:
         inputs = map(table, ("user_visit_action", "city_info", "product_info"))
         reports.area_top_products_job(spark, *inputs, args.target, jdbc_properties=_properties(args.jdbc_properties))
     elif args.job == "ads-stream":
-        job = RealtimeAdsJob(spark, lambda: table("ad_blacklist"), args.root, args.threshold)
+        blacklist = args.blacklist or f"{args.root}/blacklist"
+        if not args.blacklist:
+            ensure_blacklist(table("ad_blacklist"), blacklist)
+        job = RealtimeAdsJob(spark, blacklist, args.root, args.threshold)
         if args.replay:
             job.run_available(read_file_click_stream(spark, args.replay))
         else:
-            job.start(read_kafka_click_stream(spark, args.brokers, args.topic, args.starting_offsets)).awaitTermination()
+            job.start(read_kafka_click_stream(spark, args.brokers, args.topic, args.starting_offsets))
+            spark.streams.awaitAnyTermination()  # if one query fails, the job ends with its error
     else:
         report = _single_reports()[args.name]
         takes_threshold = args.threshold is not None and "threshold" in inspect.signature(report).parameters

@@ -1,29 +1,23 @@
-"""Writing results: table replacement, relational appends and per-batch stores.
+"""Writing results: table replacement, relational appends, stored streams and upserts.
 
 A replaced table is a catalog view that moves on to a new folder, so readers
 see one copy and nothing a caller names is ever deleted.
 
-What a stream writes are plain Parquet folders partitioned by ``batch_id`` and
-``attempt``. A batch only ever adds files; readers keep the newest attempt of
-each batch, so a retried batch supersedes its first attempt and a replayed
-batch changes nothing. State that later batches read back (``BatchStore``)
-starts afresh from an opening state every period.
+Streams keep their state in Spark. What they store are Parquet tables: rows
+that never change come from Spark's file sink, and running values from
+``upsert_by_key``, which adds only the changed ones.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "batch_id"
-ATTEMPT_COL = "attempt"
-
-
 VERSION_COL = "version"
 
 
@@ -64,113 +58,34 @@ def append_rows(df: DataFrame, target: str, jdbc_properties: dict[str, str] | No
         df.write.mode("append").parquet(target)
 
 
+def stored_stream(rows: DataFrame, path: str, trigger: dict | None = None, partition_by: str | None = None) -> StreamingQuery:
+    """Start storing a stream's rows under ``path``, each exactly once; progress is kept beside them.
 
-def new_attempt() -> int:
-    """A fresh, increasing id for one attempt at writing a batch."""
-    return time.time_ns()
-
-
-def write_batch(
-    df: DataFrame,
-    store: str,
-    batch_id: int,
-    partition_by: Sequence[str] = (),
-    attempt: int | None = None,
-) -> None:
-    """Add ``df`` to ``store`` as batch ``batch_id``, under a new attempt id.
-
-    Nothing is overwritten or deleted: a retried batch writes a newer
-    attempt, and readers keep only the newest attempt of each batch, so a
-    retry or a batch delivered again changes nothing. ``partition_by``
-    columns come first in the folder layout, so readers that need a few of
-    their values (the days a batch touched) prune the rest.
+    Without ``trigger`` the query stops after what is available now.
     """
-    out = df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long")).withColumn(
-        ATTEMPT_COL, F.lit(int(attempt if attempt is not None else new_attempt())).cast("long")
-    )
-    out.write.mode("append").partitionBy(*partition_by, BATCH_COL, ATTEMPT_COL).parquet(store)
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{path}-checkpoint")
+    writer = writer.partitionBy(partition_by) if partition_by else writer
+    return writer.trigger(**(trigger or {"availableNow": True})).start(path)
 
 
-def store_schema(schema: T.StructType, partition_by: Sequence[str] = ()) -> T.StructType:
-    fields = [f for f in schema.fields if f.name not in partition_by]
-    parts = [f for f in schema.fields if f.name in partition_by]
-    return T.StructType(
-        fields + parts + [T.StructField(BATCH_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.LongType())]
-    )
+def finish(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for queries that stop by themselves; raises what made one fail."""
+    for query in queries:
+        query.awaitTermination()
 
 
-def _newest(df: DataFrame, group_col: str) -> DataFrame:
-    """Rows of the newest attempt for each value of ``group_col``."""
-    newest = df.groupBy(group_col).agg(F.max(ATTEMPT_COL).alias("__newest"))
-    return df.join(newest, group_col).where(F.col(ATTEMPT_COL) == F.col("__newest")).drop("__newest")
+def make_folder(spark: SparkSession, path: str, schema: str, partition_by: str) -> None:
+    """Make sure that a partitioned table's folder exists, for streams that follow it from its first row."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_by).parquet(path)
 
 
-class BatchStore:
-    """State that a stream updates batch by batch, in one folder per period.
+def upsert_by_key(changed: DataFrame, path: str, batch_id: int) -> None:
+    """Store the rows that a micro-batch changed, laid out by day.
 
-    The first write of a period stores its opening state, everything before
-    it reduced by ``reduce``. Readers list that period's folder only, so a read
-    touches a bounded number of files however long the stream has run.
-    ``reduce`` maps the store's rows (with ``batch_id``) to rows of ``schema``:
-    sums for counters, the latest value per key for upserts.
+    ``latest_per_key`` and ``latest_groups`` read the newest values. A retried
+    micro-batch stores equal rows under the same number, which changes nothing.
     """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, reduce: Callable[[DataFrame], DataFrame],
-        partition_by: Sequence[str] = (), period: int = 720,
-    ):
-        self.spark, self.path, self.schema, self.reduce = spark, path.rstrip("/"), schema, reduce
-        self.partition_by, self.period = tuple(partition_by), period
-
-    def _newest_period(self, upto: int | None = None) -> int | None:
-        """The last period, not after ``upto``, whose opening state is complete."""
-        files = self.spark._jvm.org.apache.hadoop.fs
-        root = files.Path(self.path)
-        system = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not system.exists(root):
-            return None
-        periods = sorted((int(s.getPath().getName().split("=")[1]) for s in system.listStatus(root)), reverse=True)
-        told = (p for p in periods if (upto is None or p <= upto) and system.exists(files.Path(self._folder(p), "_SUCCESS")))
-        return next(told, None)
-
-    def _folder(self, period: int) -> str:
-        return f"{self.path}/period={period}"
-
-    def write(self, df: DataFrame, batch_id: int, attempt: int | None = None) -> None:
-        """Add ``df`` as batch ``batch_id``; a retried batch supersedes its earlier attempt."""
-        period = batch_id // self.period
-        if self._newest_period(period) != period:
-            opening = self.reduce(self.read(before_batch=period * self.period)).select(*self.schema.fieldNames())
-            write_batch(opening, self._folder(period), period * self.period - 1, self.partition_by)
-        write_batch(df.select(*self.schema.fieldNames()), self._folder(period), batch_id, self.partition_by, attempt)
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The period's opening state and the newest attempt of each later batch, with ``batch_id``."""
-        period = self._newest_period(None if before_batch is None else before_batch // self.period)
-        if period is None:
-            return self.spark.createDataFrame([], T.StructType([*self.schema.fields, T.StructField(BATCH_COL, T.LongType())]))
-        df = self.spark.read.schema(store_schema(self.schema, self.partition_by)).parquet(self._folder(period))
-        if before_batch is not None:
-            df = df.where(F.col(BATCH_COL) < F.lit(int(before_batch)))
-        return _newest(df, BATCH_COL).select(*self.schema.fieldNames(), BATCH_COL)
-
-    def state(self, before_batch: int | None = None) -> DataFrame:
-        """The store's current state, or the one that batch ``before_batch`` started from."""
-        return self.reduce(self.read(before_batch)).select(*self.schema.fieldNames())
-
-    def is_new(self) -> bool:
-        return self._newest_period() is None
-
-
-def read_batches(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
-    """All rows of an output that ``write_batch`` appends to: the newest attempt of every batch."""
-    try:
-        df = spark.read.schema(store_schema(schema)).parquet(store)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-    return _newest(df, BATCH_COL).select(*schema.fieldNames())
+    changed.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long")).write.mode("append").partitionBy("day").parquet(path)
 
 
 def latest_per_key(versions: DataFrame, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -184,15 +99,10 @@ def latest_per_key(versions: DataFrame, keys: Sequence[str], value_cols: Sequenc
 def latest_groups(versions: DataFrame, group_keys: Sequence[str]) -> DataFrame:
     """Rows of the newest batch that wrote each group (replace-by-group read)."""
     newest = versions.groupBy(*group_keys).agg(F.max(BATCH_COL).alias("__newest"))
-    joined = versions.join(newest, list(group_keys))
+    joined = versions.distinct().join(newest, list(group_keys))
     return joined.where(F.col(BATCH_COL) == F.col("__newest")).drop("__newest", BATCH_COL)
 
 
-def summed_counters(deltas: DataFrame, keys: Sequence[str], count_col: str = "click_count") -> DataFrame:
-    """Counters as the sum of every batch's increments."""
-    return deltas.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(count_col))
-
-
 def key_value_view(df: DataFrame, key: Column, field: Column, value: Column) -> DataFrame:
     """Rows laid out as (key, field, value) text for a key-value serving store."""
     return df.select(

@@ -6,59 +6,90 @@
   is read anew for every micro-batch.
 
 Each runs until the available input is processed. Progress sits next to the
-output, so a rerun resumes where the last one stopped.
+output, so a rerun resumes where the last one stopped. A record delivered again
+is dropped while Spark remembers it, for ``REMEMBERED`` of arrival time; a
+partition may lag as long without losing anything.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlens.operators import ads
 from martlens.schemas import ADS_LOG
 from martlens.sources import sinks
-from martlens.streaming.ads_job import CLICK_STORE, REJECT_STORE
-from martlens.streaming.source import run_available
+
+REMEMBERED = "7 days"
+CLICKS = "kafka_partition int, kafka_offset long, batch long, event_ms long, day date, area string, city string, user_id string, ads_id string"
+CLICK_COLUMNS = [part.split()[0] for part in CLICKS.split(", ")]
+REJECTS = "kafka_partition int, kafka_offset long, value string, reason string"
+
+
+def distinct_records(stream: DataFrame, stage: Callable[[DataFrame], DataFrame] = lambda records: records) -> DataFrame:
+    """The rows that ``stage`` makes of the records, without those of records delivered again."""
+    return stage(stream.withWatermark("broker_time", REMEMBERED).dropDuplicatesWithinWatermark(ads.RECORD_KEY))
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has stored so far; no rows before its first."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_dedup(stream: DataFrame, out: str) -> None:
     """Store each distinct record."""
-    run_available(stream, out, lambda records, batch, attempt: sinks.write_batch(records, f"{out}/records", batch, attempt=attempt))
+    sinks.finish([sinks.stored_stream(distinct_records(stream), f"{out}/records")])
 
 
 def read_records(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{out}/records", ADS_LOG)
+    return read_stored(spark, f"{out}/records", ADS_LOG)
 
 
 def run_parse(stream: DataFrame, out: str, start_after: DataFrame | None = None) -> None:
     """Store typed clicks and, aside, the rejected lines with their reason.
 
-    ``start_after`` holds the newest offset of each partition when the
-    stage should ignore what came before its first start.
+    ``start_after`` holds the newest offset of each partition when the stage
+    should ignore what came before its first start. Those offsets are stored
+    with the output, and later starts go by them.
     """
-
-    def handle(records: DataFrame, batch: int, attempt: int) -> None:
-        sinks.write_batch(ads.reject_lines(records), f"{out}/rejects", batch, attempt=attempt)
-        clicks = ads.parse_lines(records).select(*CLICK_STORE.fieldNames())
-        sinks.write_batch(clicks, f"{out}/clicks", batch, attempt=attempt)
-
-    run_available(stream, out, handle, start_after=start_after)
+    if start_after is not None:
+        start_after.write.mode("ignore").parquet(f"{out}/start_after")
+        marks = stream.sparkSession.read.parquet(f"{out}/start_after").select("kafka_partition", F.col("kafka_offset").alias("mark"))
+        new = F.col("mark").isNull() | (F.col("kafka_offset") > F.col("mark"))
+        stream = stream.join(F.broadcast(marks), "kafka_partition", "left").where(new).select(*stream.columns)  # a row per partition
+    clicks = distinct_records(stream, ads.parse_lines).select(*CLICK_COLUMNS)
+    sinks.finish([
+        sinks.stored_stream(clicks, f"{out}/clicks"), sinks.stored_stream(distinct_records(stream, ads.reject_lines), f"{out}/rejects")
+    ])
 
 
 def read_parsed(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{out}/clicks", CLICK_STORE)
+    return read_stored(spark, f"{out}/clicks", CLICKS)
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{out}/rejects", REJECT_STORE)
+    return read_stored(spark, f"{out}/rejects", REJECTS)
 
 
 def run_drop_listed(stream: DataFrame, blacklist: Callable[[], DataFrame], out: str) -> None:
     """Store typed clicks of unlisted users; ``blacklist`` is called for every micro-batch."""
 
-    def handle(records: DataFrame, batch: int, attempt: int) -> None:
-        kept = ads.drop_listed_users(ads.parse_lines(records), blacklist())
-        sinks.write_batch(kept.select(*CLICK_STORE.fieldNames()), f"{out}/clicks", batch, attempt=attempt)
+    def handle(clicks: DataFrame, batch_id: int) -> None:
+        sinks.upsert_by_key(ads.drop_listed_users(clicks, blacklist()), f"{out}/unlisted", batch_id)
+
+    clicks = distinct_records(stream, ads.parse_lines).select(*CLICK_COLUMNS)
+    query = clicks.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint")
+    sinks.finish([query.trigger(availableNow=True).start()])
+
 
-    run_available(stream, out, handle)
+def read_unlisted(spark: SparkSession, out: str) -> DataFrame:
+    """Clicks of unlisted users; a retried micro-batch may have stored some twice."""
+    return read_stored(spark, f"{out}/unlisted", CLICKS).distinct()

@@ -9,19 +9,10 @@ first.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from martlens.schemas import ADS_LOG
-from martlens.sources import sinks
-
-RECORD_KEY = ["kafka_partition", "kafka_offset"]
-OFFSETS = T.StructType([f for f in ADS_LOG.fields if f.name in RECORD_KEY])
 
 
 def read_kafka_click_stream(
@@ -61,59 +52,6 @@ def read_file_click_stream(
     return reader.parquet(path)
 
 
-def offset_store(spark: SparkSession, path: str, period: int = 720) -> sinks.BatchStore:
-    """The highest offset of every partition that finished batches have processed."""
-    return sinks.BatchStore(spark, path, OFFSETS, highest_offsets, period=period)
-
-
 def highest_offsets(records: DataFrame) -> DataFrame:
+    """The newest offset of every partition."""
     return records.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("kafka_offset"))
-
-
-def new_records(batch: DataFrame, processed: DataFrame) -> DataFrame:
-    """Records of ``batch`` beyond the offsets ``processed`` so far, each once.
-
-    Offsets arrive in order within a partition, so one number per partition
-    tells a redelivered record from a new one, however late it comes.
-    """
-    marks = processed.select("kafka_partition", F.col("kafka_offset").alias("processed_offset"))
-    unseen = F.col("processed_offset").isNull() | (F.col("kafka_offset") > F.col("processed_offset"))
-    return batch.join(marks, "kafka_partition", "left").where(unseen).select(*batch.columns).dropDuplicates(RECORD_KEY)
-
-
-def start_batches(
-    stream: DataFrame, root: str, handle: Callable[[DataFrame, int, int], None], trigger: dict,
-    start_after: DataFrame | None = None, period: int = 720,
-) -> StreamingQuery:
-    """Hand the new records of each micro-batch to ``handle(records, batch_id, attempt)``.
-
-    Progress and offsets are kept below ``root``. A retried micro-batch is
-    compared with the offsets of earlier batches only, so it sees the same
-    records again under a newer attempt number. ``start_after`` (partition
-    and offset) makes the first start skip everything up to those offsets.
-    """
-    spark = stream.sparkSession
-    offsets = offset_store(spark, f"{root}/offsets", period)
-    if start_after is not None and offsets.is_new():
-        offsets.write(start_after, -1)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        records = new_records(batch, offsets.state(before_batch=batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if not records.isEmpty():
-                attempt = sinks.new_attempt()
-                handle(records, batch_id, attempt)
-                offsets.write(highest_offsets(records), batch_id, attempt)
-        finally:
-            records.unpersist()
-
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
-    return writer.trigger(**trigger).start()
-
-
-def run_available(stream: DataFrame, root: str, handle: Callable[[DataFrame, int, int], None], **options) -> None:
-    """``start_batches`` over everything available now; returns when it is done."""
-    query = start_batches(stream, root, handle, {"availableNow": True}, **options)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -10,7 +11,7 @@ from martlens.operators import ads
 from martlens.schemas import AD_BLACKLIST, ADS_LOG
 from martlens.session import fresh_location
 from martlens.streaming import clicks_stream
-from martlens.streaming.ads_job import RealtimeAdsJob
+from martlens.streaming.ads_job import BLACKLIST, RealtimeAdsJob, list_users
 from martlens.streaming.source import highest_offsets, read_file_click_stream
 
 START = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
@@ -33,29 +34,58 @@ def topic(spark):
     return deliver
 
 
-def new_job(spark, root, blacklist=None, **options):
-    return RealtimeAdsJob(spark, blacklist or spark.createDataFrame([], AD_BLACKLIST), root, threshold=3, **options)
+@pytest.fixture
+def new_job(spark):
+    """Starts the job, or starts it again, on one folder and one blacklist."""
+    shared, root = fresh_location(spark, "shared"), fresh_location(spark, "job")
+    spark.createDataFrame([], BLACKLIST).write.parquet(shared)
+    return lambda: RealtimeAdsJob(spark, shared, root, threshold=3)
 
 
 def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("period", [1, 720])
-def test_an_arrival_batch_cut_in_two_is_admitted_in_full(spark, topic, period):
-    """Five clicks arrive within five seconds, in two micro-batches; the third click bans the user."""
-    clicks = [click(i, i * 0.5) for i in range(5)] + [click(5, 7), click(6, 8, user="2")]
-    root = fresh_location(spark, "job")
-    for part in (clicks[:3], clicks[3:5], clicks[5:]):
-        topic(part, new_job(spark, root, period=period).run_available)
-    job = new_job(spark, root, period=period)
+def assert_equal_to_backfill(spark, job, clicks):
+    """Every table of the job equals what the batch operators find in the whole log."""
     parsed = ads.parse_ads_log(spark.createDataFrame(clicks, ADS_LOG))
     expected = ads.admitted_clicks(ads.replay_admission(parsed, spark.createDataFrame([], AD_BLACKLIST), 3))
-    assert rows(job.admitted().select("kafka_offset")) == rows(expected.select("kafka_offset")) and expected.count() == 6
-    assert rows(job.totals()) == rows(ads.ad_click_totals(expected))
+    totals = ads.ad_click_totals(expected)
+    assert rows(job.admitted().select(ads.RECORD_KEY)) == rows(expected.select(ads.RECORD_KEY))
+    assert rows(job.totals()) == rows(totals)
     assert rows(job.counters()) == rows(ads.daily_user_ad_clicks(expected))
-    assert rows(job.bans()) == rows(ads.ban_events(parsed, 3))
-    assert rows(job.rankings()) == rows(ads.area_top_ads(ads.area_ad_totals(ads.ad_click_totals(expected))))
+    bans = ads.ban_events(parsed, 3)
+    assert rows(job.bans()) == rows(bans)
+    assert rows(job.blacklist()) == rows(bans.select("user_id"))
+    assert rows(job.rankings()) == rows(ads.area_top_ads(ads.area_ad_totals(totals)))
+
+
+def test_an_arrival_batch_cut_in_two_is_admitted_in_full(spark, topic, new_job):
+    """Five clicks arrive within five seconds, in two micro-batches; the third click bans the user."""
+    clicks = [click(i, i * 0.5) for i in range(5)] + [click(5, 7), click(6, 8, user="2")]
+    for part in (clicks[:3], clicks[3:5], clicks[5:]):
+        topic(part, new_job().run_available)
+    assert_equal_to_backfill(spark, new_job(), clicks)
+    assert new_job().admitted().count() == 6
+
+
+def test_a_lagging_partition_loses_no_click_and_moves_no_ban(spark, topic, new_job):
+    """Partition 1 delivers clicks of seconds 1, 50 and 60 after partition 0 delivered two of second 100."""
+    ahead = [click(0, 100), click(1, 101)]
+    behind = [click(i, s, partition=1) for i, s in enumerate((1, 50, 60))]
+    topic(ahead, new_job().run_available)
+    topic(behind, new_job().run_available)
+    assert_equal_to_backfill(spark, new_job(), ahead + behind)
+    assert new_job().admitted().count() == 3
+
+
+def test_lag_redelivery_and_restarts_in_any_order(spark, topic, new_job):
+    """Partitions deliver at their own pace, one of them nothing at all, and repeat themselves now and then."""
+    rnd = random.Random(3)
+    parts = [[click(i, rnd.randint(0, 9) + 10 * i, str(rnd.randint(1, 4)), str(rnd.randint(1, 3)), p) for i in range(30)] for p in range(3)]
+    for starts, ends in (((0, 0, 0), (20, 5, 0)), ((17, 1, 0), (30, 5, 10)), ((30, 5, 2), (30, 30, 30))):
+        topic([c for p, start, end in zip(parts, starts, ends) for c in p[start:end]], new_job().run_available)
+    assert_equal_to_backfill(spark, new_job(), [c for p in parts for c in p])
 
 
 def test_late_partitions_lose_nothing_and_redelivery_adds_nothing(spark, topic):
@@ -78,29 +108,40 @@ def test_a_time_beyond_the_calendar_is_set_aside(spark, topic):
     assert ads.parse_ads_log(log).count() == 2 and ads.ads_log_rejects(log).count() == 1
 
 
-@pytest.mark.parametrize("stage", ["filter", "job"])
-def test_users_listed_between_batches_are_dropped_from_then_on(spark, topic, stage):
+def test_the_filter_reads_the_blacklist_anew_for_every_batch(spark, topic):
     shared, out = fresh_location(spark, "shared"), fresh_location(spark, "out")
     add = lambda user: spark.createDataFrame([(user,)], AD_BLACKLIST).write.mode("append").parquet(shared)
-    listed = lambda: spark.read.schema(AD_BLACKLIST).parquet(shared)
+    run = lambda stream: clicks_stream.run_drop_listed(stream, lambda: spark.read.schema(AD_BLACKLIST).parquet(shared), out)
     add("7")
-    if stage == "filter":
-        run, read = lambda s: clicks_stream.run_drop_listed(s, listed, out), lambda: clicks_stream.read_parsed(spark, out)
-    else:
-        run, read = lambda s: new_job(spark, out, listed).run_available(s), lambda: new_job(spark, out, listed).admitted()
     topic([click(0, 0, user="1"), click(1, 1, user="7")], run)
     add("1")
     topic([click(2, 6, user="1"), click(3, 7, user="2")], run)
-    assert rows(read().select("kafka_offset")) == [(0,), (3,)]
+    assert rows(clicks_stream.read_unlisted(spark, out).select("kafka_offset")) == [(0,), (3,)]
 
 
-def test_a_file_left_by_a_failed_attempt_is_not_read(spark, topic):
-    out = fresh_location(spark, "stray")
-    run = lambda stream: clicks_stream.run_dedup(stream, out)
-    stray = spark.createDataFrame([click(0, 0), click(1, 1)], ADS_LOG)
-    stray.write.parquet(f"{out}/records/batch_id=0/attempt=1")
-    topic([click(0, 0), click(1, 1)], run)
-    assert clicks_stream.read_records(spark, out).count() == 2
+def test_users_listed_by_others_are_dropped_from_then_on(spark, topic, new_job):
+    """User 7 was always listed. User 1 is listed in the middle of a batch, which still counts; user 2 bans itself."""
+    add = lambda user, at=None: list_users(spark.createDataFrame([(user,)], AD_BLACKLIST), new_job().blacklist_path, at)
+    add("7")
+    topic([click(0, 0, user="1"), click(1, 1, user="7")], new_job().run_available)
+    add("1", "2026-03-05 00:00:07")
+    later = [click(2, 6, user="1"), click(3, 9.9, user="1"), click(4, 10, user="1")]
+    topic(later + [click(5 + i, 11 + i, user="2") for i in range(3)] + [click(8, 15, user="2")], new_job().run_available)
+    assert rows(new_job().admitted().select("kafka_offset")) == [(0,), (2,), (3,), (5,), (6,), (7,)]
+    assert rows(new_job().blacklist()) == [("1",), ("2",), ("7",)]
+    entries = spark.read.parquet(new_job().blacklist_path).where("user_id = '2'").collect()
+    assert [str(e.added_at) for e in entries] == ["2026-03-05 00:00:15"]
+
+
+def test_old_clicks_remain_as_counts(spark, topic):
+    """Two clicks are older than the lag allowed for; a third on the same day still bans the user."""
+    shared, root = fresh_location(spark, "shared"), fresh_location(spark, "job")
+    spark.createDataFrame([], BLACKLIST).write.parquet(shared)
+    job = RealtimeAdsJob(spark, shared, root, threshold=3, most_lag_hours=1)
+    clicks = [click(0, 0), click(1, 1), click(2, 9000, ad="8"), click(3, 9001), click(4, 9010)]
+    for part in (clicks[:3], clicks[3:]):
+        topic(part, job.run_available)
+    assert rows(job.admitted().select("kafka_offset")) == [(0,), (1,), (2,), (3,)]
 
 
 def test_starting_at_the_latest_offsets_goes_by_partition(spark, topic):
