@@ -29,9 +29,9 @@ CLICK_COLUMNS = [part.split()[0] for part in CLICKS.split(", ")]
 REJECTS = "kafka_partition int, kafka_offset long, value string, reason string"
 
 
-def distinct_records(stream: DataFrame, stage: Callable[[DataFrame], DataFrame] = lambda records: records) -> DataFrame:
-    """The rows that ``stage`` makes of the records, without those of records delivered again."""
-    return stage(stream.withWatermark("broker_time", REMEMBERED).dropDuplicatesWithinWatermark(ads.RECORD_KEY))
+def distinct_records(stream: DataFrame) -> DataFrame:
+    """``stream`` without records that were delivered before."""
+    return stream.withWatermark("broker_time", REMEMBERED).dropDuplicatesWithinWatermark(ads.RECORD_KEY)
 
 
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -65,10 +65,8 @@ def run_parse(stream: DataFrame, out: str, start_after: DataFrame | None = None)
         marks = stream.sparkSession.read.parquet(f"{out}/start_after").select("kafka_partition", F.col("kafka_offset").alias("mark"))
         new = F.col("mark").isNull() | (F.col("kafka_offset") > F.col("mark"))
         stream = stream.join(F.broadcast(marks), "kafka_partition", "left").where(new).select(*stream.columns)  # a row per partition
-    clicks = distinct_records(stream, ads.parse_lines).select(*CLICK_COLUMNS)
-    sinks.finish([
-        sinks.stored_stream(clicks, f"{out}/clicks"), sinks.stored_stream(distinct_records(stream, ads.reject_lines), f"{out}/rejects")
-    ])
+    clicks = distinct_records(ads.parse_lines(stream)).select(*CLICK_COLUMNS)
+    sinks.finish([sinks.stored_stream(clicks, f"{out}/clicks"), sinks.stored_stream(ads.reject_lines(stream), f"{out}/rejects")])
 
 
 def read_parsed(spark: SparkSession, out: str) -> DataFrame:
@@ -76,7 +74,8 @@ def read_parsed(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return read_stored(spark, f"{out}/rejects", REJECTS)
+    """The rejected lines; those delivered again are equal and read once."""
+    return read_stored(spark, f"{out}/rejects", REJECTS).distinct()
 
 
 def run_drop_listed(stream: DataFrame, blacklist: Callable[[], DataFrame], out: str) -> None:
@@ -85,7 +84,7 @@ def run_drop_listed(stream: DataFrame, blacklist: Callable[[], DataFrame], out:
     def handle(clicks: DataFrame, batch_id: int) -> None:
         sinks.upsert_by_key(ads.drop_listed_users(clicks, blacklist()), f"{out}/unlisted", batch_id)
 
-    clicks = distinct_records(stream, ads.parse_lines).select(*CLICK_COLUMNS)
+    clicks = distinct_records(ads.parse_lines(stream)).select(*CLICK_COLUMNS)
     query = clicks.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint")
     sinks.finish([query.trigger(availableNow=True).start()])
 
