@@ -1,5 +1,6 @@
 """Run the jobs from the command line.
 
+    python -m martlens nightly /data/shop /data/store --reports jdbc:mysql://db/shop --jdbc-properties /etc/shop/report.properties
     python -m martlens category-report /data/shop /reports/categories /reports/sessions --start-date 2026-03-01
     python -m martlens area-report /data/shop jdbc:mysql://db/shop --jdbc-properties /etc/shop/report.properties
     python -m martlens ads-stream /data/shop /jobs/ads --brokers broker:9092 --threshold 100
@@ -17,7 +18,7 @@ import inspect
 from pathlib import Path
 
 from martlens.operators import ads, cohort
-from martlens.plans import ad_reports, reports, shop_reports
+from martlens.plans import ad_reports, nightly, reports, shop_reports
 from martlens.session import build_session
 from martlens.sources.tables import read_table
 from martlens.streaming.ads_job import RealtimeAdsJob, ensure_blacklist
@@ -51,12 +52,15 @@ def _arguments() -> argparse.ArgumentParser:
         return command
 
     category = job("category-report", "top categories of a cohort and their top sessions", "category_target", "session_target")
-    category.add_argument("--start-date", default=cohort.DEFAULT_START_DATE)
-    category.add_argument("--end-date", default=cohort.DEFAULT_END_DATE)
-    category.add_argument("--start-age", type=int, default=cohort.DEFAULT_START_AGE)
-    category.add_argument("--end-age", type=int, default=cohort.DEFAULT_END_AGE)
+    nightly_run = job("nightly", "reload the stored tables and write all reports", "store")
+    nightly_run.add_argument("--reports", help="where the reports go, if not into the store")
+    for command in (category, nightly_run):
+        command.add_argument("--start-date", default=cohort.DEFAULT_START_DATE)
+        command.add_argument("--end-date", default=cohort.DEFAULT_END_DATE)
+        command.add_argument("--start-age", type=int, default=cohort.DEFAULT_START_AGE)
+        command.add_argument("--end-age", type=int, default=cohort.DEFAULT_END_AGE)
     area = job("area-report", "each area's top products", "target")
-    for command in (category, area):
+    for command in (category, area, nightly_run):
         command.add_argument("--jdbc-properties", help="file with user, password and driver for jdbc: targets")
     stream = job("ads-stream", "the real-time ad-click job", "root")
     source = stream.add_mutually_exclusive_group(required=True)
@@ -80,6 +84,11 @@ def main(argv: list[str] | None = None) -> None:
             spark, table("user_visit_action"), table("user_info"), args.category_target, args.session_target,
             args.start_date, args.end_date, args.start_age, args.end_age, jdbc_properties=_properties(args.jdbc_properties),
         )
+    elif args.job == "nightly":
+        nightly.nightly_run(
+            spark, args.tables, args.store, args.reports, args.start_date, args.end_date, args.start_age, args.end_age,
+            _properties(args.jdbc_properties),
+        ).show()
     elif args.job == "area-report":
         inputs = map(table, ("user_visit_action", "city_info", "product_info"))
         reports.area_top_products_job(spark, *inputs, args.target, jdbc_properties=_properties(args.jdbc_properties))

@@ -52,30 +52,30 @@ def remark(
     return F.array_join(parts, ",")
 
 
-# The same remark as a SQL function over the two busiest (label, count) pairs,
-# the group total and the number of labels in the group.
-CITY_REMARK_SQL_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION city_remark(
-  first_label STRING, first_count BIGINT,
-  second_label STRING, second_count BIGINT,
-  total BIGINT, n_labels BIGINT)
+# The same remark in SQL, over the cities of a group. A group's array holds one
+# entry per city, so it is bounded by the number of cities, not of clicks.
+SQL_FUNCTIONS = (
+    """CREATE OR REPLACE TEMPORARY FUNCTION largest_shares(cities ARRAY<STRUCT<city: STRING, n: BIGINT>>)
+RETURNS ARRAY<STRUCT<city: STRING, percent: DOUBLE>>
+RETURN transform(
+  slice(array_sort(cities, (a, b) -> CASE WHEN a.n > b.n OR a.n = b.n AND a.city < b.city THEN -1 ELSE 1 END), 1, 2),
+  c -> struct(c.city, floor(cast(c.n AS DOUBLE) / aggregate(cities, 0L, (t, x) -> t + x.n) * 1000.0D + 0.5D) / 10.0D))""",
+    """CREATE OR REPLACE TEMPORARY FUNCTION city_remark(cities ARRAY<STRUCT<city: STRING, n: BIGINT>>)
 RETURNS STRING
-RETURN array_join(array(
-  concat(first_label, ':',
-         cast(floor(cast(first_count AS DOUBLE) / cast(total AS DOUBLE) * 1000.0D + 0.5D) / 10.0D AS STRING), '%'),
-  CASE WHEN second_label IS NOT NULL THEN
-    concat(second_label, ':',
-           cast(floor(cast(second_count AS DOUBLE) / cast(total AS DOUBLE) * 1000.0D + 0.5D) / 10.0D AS STRING), '%')
-  END,
-  CASE WHEN n_labels > 2 THEN
-    concat('其他', ':', cast(floor((100.0D
-        - floor(cast(first_count AS DOUBLE) / cast(total AS DOUBLE) * 1000.0D + 0.5D) / 10.0D
-        - floor(cast(second_count AS DOUBLE) / cast(total AS DOUBLE) * 1000.0D + 0.5D) / 10.0D) * 10.0D + 0.5D) / 10.0D
-      AS STRING), '%')
-  END), ',')
-"""
+RETURN array_join(concat(
+  transform(largest_shares(cities), s -> concat(s.city, ':', s.percent, '%')),
+  CASE WHEN size(cities) > 2
+    THEN array(concat('其他:', floor(aggregate(largest_shares(cities), 100.0D, (rest, s) -> rest - s.percent) * 10.0D + 0.5D) / 10.0D, '%'))
+    ELSE array() END), ',')""",
+)
 
 
 def register_city_remark(spark: SparkSession) -> None:
-    """Make ``city_remark(...)`` callable from SQL in this session."""
-    spark.sql(CITY_REMARK_SQL_FUNCTION)
+    """Make ``city_remark`` callable from SQL in this session, as an aggregate over a group's cities.
+
+    From clicks counted per city, ``city_remark(collect_list(struct(city, n)))``
+    is exact. From single clicks, so is ``city_remark(approx_top_k(city, 5000,
+    10000))`` up to that many cities, in one pass.
+    """
+    for statement in SQL_FUNCTIONS:
+        spark.sql(statement)

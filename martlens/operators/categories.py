@@ -42,7 +42,8 @@ def classify_actions(actions: DataFrame) -> DataFrame:
 
 
 def _as_ids(tokens: Column) -> Column:
-    return F.transform(tokens, lambda t: t.cast("long"))
+    """Tokens as numbers, without those that aren't any."""
+    return F.array_compact(F.transform(tokens, lambda t: t.try_cast("long")))
 
 
 def touched_categories() -> Column:

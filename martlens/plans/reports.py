@@ -112,9 +112,9 @@ def read_report(
 
 # Area report as SQL over the views ``report_actions``, ``report_cities`` and
 # ``report_products``, with the ``city_remark`` SQL function. Clicks on real
-# products are counted per (area, product, city) once; one window pass gives
-# each (area, product) its total and two busiest cities; ranks are dense and
-# kept up to n with ties; names are joined after ranking.
+# products are counted per (area, product, city) once, and the cities of each
+# (area, product) make its remark; ranks are dense and kept up to n with ties;
+# names are joined after ranking.
 AREA_TOP_PRODUCTS_SQL = """
 WITH clicks AS (
   SELECT c.area, a.click_product_id AS product_id, coalesce(c.city_name, 'unknown') AS label
@@ -122,18 +122,9 @@ WITH clicks AS (
   WHERE a.click_product_id > 0
 ), city_counts AS (
   SELECT area, product_id, label, count(*) AS n FROM clicks GROUP BY area, product_id, label
-), ordered AS (
-  SELECT area, product_id, label, n,
-         lead(label) OVER w AS label2, lead(n) OVER w AS n2,
-         row_number() OVER w AS pos,
-         sum(n) OVER (PARTITION BY area, product_id) AS total,
-         count(*) OVER (PARTITION BY area, product_id) AS n_labels
-  FROM city_counts
-  WINDOW w AS (PARTITION BY area, product_id ORDER BY n DESC, label ASC)
 ), summary AS (
-  SELECT area, product_id, CAST(total AS BIGINT) AS click_count,
-         city_remark(label, n, label2, n2, total, n_labels) AS city_remark
-  FROM ordered WHERE pos = 1
+  SELECT area, product_id, sum(n) AS click_count, city_remark(collect_list(struct(label, n))) AS city_remark
+  FROM city_counts GROUP BY area, product_id
 ), ranked AS (
   SELECT * FROM (
     SELECT *, dense_rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS rnk FROM summary)

@@ -15,7 +15,7 @@ from martlens.operators import categories as cat
 from martlens.operators import cohort as coh
 from martlens.operators import products as prod
 from martlens.operators import sessions as ses
-from martlens.plans import ingest, reports, requests
+from martlens.plans import ingest, nightly, reports, requests
 from martlens.schemas import ACTION_COLUMNS
 from martlens.session import fresh_location
 from martlens.sources.tables import read_table
@@ -238,6 +238,11 @@ def area_top_products_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def nightly_reports_run(spark: SparkSession, root: str) -> DataFrame:
+    """Everything that runs at night, from raw tables to stored reports; returns the rows written per table."""
+    return nightly.nightly_run(spark, root, fresh_location(spark, "nightly"))
+
+
 def ingest_visit_actions(spark: SparkSession, root: str) -> DataFrame:
     """Loads into the catalog tables ``user_visit_action`` and ``user_visit_action_quarantine``."""
     location = fresh_location(spark, "ingest-actions")

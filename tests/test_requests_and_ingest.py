@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from martlens.functions.conditions import parse_conditions
+from martlens.operators.categories import explode_categories
 from martlens.plans.ingest import ingest_visit_actions
+from martlens.plans.nightly import nightly_run
 from martlens.schemas import REPORT_REQUESTS, USER_VISIT_ACTION
 from martlens.session import fresh_location
 from martlens.sources.sinks import replace_table
@@ -96,3 +98,23 @@ def test_a_store_read_lists_a_bounded_number_of_files(spark):
         assert {r.k: r.n for r in store.state().collect()} == {"a": batch + 1, "b": sum(range(batch + 1))}
     assert max(listed[2:]) <= max(listed[2:4])
     assert {r.k: r.n for r in store.state(before_batch=8).collect()} == {"a": 8, "b": 28}
+
+
+def test_a_second_nightly_run_writes_the_same_rows_under_its_own_id(spark, sf0001):
+    store = fresh_location(spark, "nightly-test")
+    first, second = (sorted(map(tuple, nightly_run(spark, sf0001, store).collect())) for _ in range(2))
+    assert first == second and len(first) == 7 and all(n for _, n in first)
+    counts = dict(first)
+    for name in ("user_visit_action", "user_info", "product_info", "city_info"):
+        assert spark.table(name).count() == counts[name]
+    reports = {name: spark.read.parquet(f"{store}/{name}") for name in ("category_top10", "top10_cid_top10_sid_count", "area_product_top3_info")}
+    assert all(rows.count() == 2 * counts[name] for name, rows in reports.items())
+    ids = [{r.task_id for r in reports[name].collect()} for name in ("category_top10", "top10_cid_top10_sid_count")]
+    assert ids[0] == ids[1] and len(ids[0]) == 2
+    assert all("%" in r.city_remark for r in reports["area_product_top3_info"].collect())
+
+
+def test_listed_ids_that_are_no_numbers_are_left_out(spark):
+    row = ("2026-03-01", 1, "s", 1, "2026-03-01 00:00:00", None, -1, -1, "5,x, 7", None, None, None, 1)
+    found = explode_categories(spark.createDataFrame([row], USER_VISIT_ACTION)).collect()
+    assert sorted(r.category_id for r in found) == [5, 7]

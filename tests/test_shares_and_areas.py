@@ -30,18 +30,19 @@ def test_share_remark(spark, counts, expected):
     assert out[0].total == sum(counts.values())
 
 
-@pytest.mark.parametrize("counts,expected", REMARKS)
-def test_share_remark_sql_function(spark, counts, expected):
+def test_share_remark_as_an_sql_aggregate(spark):
+    """From counts per city and from single clicks, each group gets the text that the DataFrame operator gives it."""
     register_city_remark(spark)
-    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
-    l1, n1 = top[0]
-    l2, n2 = top[1] if len(top) > 1 else (None, None)
-    args = spark.createDataFrame(
-        [(l1, n1, l2, n2, sum(counts.values()), len(counts))],
-        "l1 string, n1 long, l2 string, n2 long, total long, k long",
-    )
-    row = args.selectExpr("city_remark(l1, n1, l2, n2, total, k) AS r").first()
-    assert row.r == expected
+    rows = [(i, label, n) for i, (counts, _) in enumerate(REMARKS) for label, n in counts.items()]
+    counted = spark.createDataFrame(rows, "area int, label string, n long")
+    expected = [(i, text) for i, (_, text) in enumerate(REMARKS)]
+    assert sorted(map(tuple, share_summary(counted, ["area"]).select("area", "city_remark").collect())) == expected
+    counted.createOrReplaceTempView("clicks_by_city")
+    found = spark.sql("SELECT area, city_remark(collect_list(struct(label, n))) FROM clicks_by_city GROUP BY area")
+    assert sorted(map(tuple, found.collect())) == expected
+    clicks = "SELECT area, label FROM clicks_by_city LATERAL VIEW explode(sequence(1, n)) AS click"
+    found = spark.sql(f"SELECT area, city_remark(approx_top_k(label, 5000, 10000)) FROM ({clicks}) GROUP BY area")
+    assert sorted(map(tuple, found.collect())) == expected
 
 
 def _click(product, city):
