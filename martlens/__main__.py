@@ -18,7 +18,7 @@ import inspect
 from pathlib import Path
 
 from martlens.operators import ads, cohort
-from martlens.plans import ad_reports, nightly, reports, shop_reports
+from martlens.plans import ad_reports, daily_categories, nightly, reports, shop_reports
 from martlens.session import build_session
 from martlens.sources.tables import read_table
 from martlens.streaming.ads_job import RealtimeAdsJob, ensure_blacklist
@@ -52,6 +52,8 @@ def _arguments() -> argparse.ArgumentParser:
         return command
 
     category = job("category-report", "top categories of a cohort and their top sessions", "category_target", "session_target")
+    update = job("category-update", "count one date's actions into the stored daily category counts", "store")
+    update.add_argument("--date", required=True, help="the date to load, yyyy-MM-dd")
     nightly_run = job("nightly", "reload the stored tables and write all reports", "store")
     nightly_run.add_argument("--reports", help="where the reports go, if not into the store")
     for command in (category, nightly_run):
@@ -89,6 +91,8 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.tables, args.store, args.reports, args.start_date, args.end_date, args.start_age, args.end_age,
             _properties(args.jdbc_properties),
         ).show()
+    elif args.job == "category-update":
+        daily_categories.load_date(table("user_visit_action"), args.date, args.store)
     elif args.job == "area-report":
         inputs = map(table, ("user_visit_action", "city_info", "product_info"))
         reports.area_top_products_job(spark, *inputs, args.target, jdbc_properties=_properties(args.jdbc_properties))

@@ -25,6 +25,11 @@ def split_ids(col: Column | str) -> Column:
     return F.filter(tokens, lambda t: t != F.lit(""))
 
 
+def listed_ids(col: Column | str) -> Column:
+    """Comma list to an array of numbers: tokens that aren't 64-bit integers are dropped, repeats kept."""
+    return F.array_compact(F.transform(split_ids(col), lambda t: t.try_cast("long")))
+
+
 def event_day(millis: Column | str) -> Column:
     """Epoch milliseconds to the UTC calendar day, independent of the session time zone; null past the year 9999."""
     m = F.col(millis) if isinstance(millis, str) else millis

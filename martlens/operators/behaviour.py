@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlens.functions.columns import day_of_seconds, split_ids, utc_seconds
-from martlens.operators.categories import CLICK, NONE, ORDER, PAY, action_kind
+from martlens.functions.columns import day_of_seconds, listed_ids, split_ids, utc_seconds
+from martlens.operators.categories import CLICK, NONE, ORDER, PAY, action_kind, is_click
 from martlens.operators.joins import broadcast_if_small
 from martlens.operators.ranking import top_n_per_group
 
@@ -123,3 +123,43 @@ def related_products(actions: DataFrame, n: int = 5) -> DataFrame:
     orders = F.max(F.when(itself, F.col("shared_orders"))).over(Window.partitionBy("product_id"))
     shares = top.withColumn("share", F.col("shared_orders") / orders).where("rank > 1")
     return shares.select("product_id", (F.col("rank") - 1).alias("rank"), "related_id", "shared_orders", "share")
+
+
+def traffic_by_level(actions: DataFrame, cities: DataFrame) -> DataFrame:
+    """Clicks, sessions and users at every level of place (all, area, city), for all categories together and for each.
+
+    A session or user counts once in every group, so groups of one level
+    needn't add up to the next. Clicks are first counted per session and cell,
+    and all levels are drawn from these counts in one pass. A null area is an
+    area of its own: ``place_level`` tells it from a subtotal.
+    """
+    placed = actions.where(is_click()).join(broadcast_if_small(cities.select("city_id", "area")), "city_id")
+    cell = ["area", "city_id", F.col("click_category_id").alias("category_id")]
+    cells = placed.groupBy(*cell, "session_id", "user_id").agg(F.count("*").alias("n"))
+    places = [[], ["area"], ["area", "city_id"]]
+    levels = cells.groupingSets([p + c for p in places for c in ([], ["category_id"])], "area", "city_id", "category_id").agg(
+        F.when(F.grouping("city_id") == 0, "city").when(F.grouping("area") == 0, "area").otherwise("all").alias("place_level"),
+        (F.grouping("category_id") == 1).alias("all_categories"),
+        F.sum("n").alias("click_count"),
+        F.count_distinct("session_id").alias("session_count"),
+        F.count_distinct("user_id").alias("user_count"),
+    )
+    return levels.select(
+        "place_level", "all_categories", "area", "city_id", "category_id", "click_count", "session_count", "user_count"
+    )
+
+
+def unpaid_orders(actions: DataFrame) -> DataFrame:
+    """Products that a user ordered later than they last paid for them, with the latest and the number of these orders.
+
+    Lists of any row count, whatever else it records. Rows without a real
+    ``action_time`` are left out.
+    """
+    timed = actions.withColumn("at", utc_seconds("action_time")).where("at is not null")
+    listed = lambda ids: timed.select("user_id", "at", F.explode(F.array_distinct(listed_ids(ids))).alias("product_id"))
+    paid = listed("pay_product_ids").groupBy("user_id", "product_id").agg(F.max("at").alias("paid"))
+    ordered = listed("order_product_ids").groupBy("user_id", "product_id", "at").agg(F.count("*").alias("n"))
+    open_orders = ordered.join(paid, ["user_id", "product_id"], "left").where("paid is null or at > paid")
+    return open_orders.groupBy("user_id", "product_id").agg(
+        F.timestamp_seconds(F.max("at")).alias("last_ordered"), F.sum("n").alias("open_orders")
+    )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlens.functions.columns import split_ids
+from martlens.functions.columns import listed_ids, split_ids
 from martlens.operators.ranking import top_n, top_n_per_group
 
 CLICK, ORDER, PAY, NONE = "click", "order", "pay", "none"
@@ -41,17 +41,12 @@ def classify_actions(actions: DataFrame) -> DataFrame:
     return actions.select("session_id", "user_id", "date", action_kind().alias("action"))
 
 
-def _as_ids(tokens: Column) -> Column:
-    """Tokens as numbers, without those that aren't any."""
-    return F.array_compact(F.transform(tokens, lambda t: t.try_cast("long")))
-
-
 def touched_categories() -> Column:
     """The categories an action touches, as an array of ids (repeats kept)."""
     return (
         F.when(is_click(), F.array(F.col("click_category_id")))
-        .when(F.size(split_ids("order_category_ids")) > 0, _as_ids(split_ids("order_category_ids")))
-        .when(F.size(split_ids("pay_category_ids")) > 0, _as_ids(split_ids("pay_category_ids")))
+        .when(F.size(split_ids("order_category_ids")) > 0, listed_ids("order_category_ids"))
+        .when(F.size(split_ids("pay_category_ids")) > 0, listed_ids("pay_category_ids"))
         .otherwise(F.array().cast("array<long>"))
     )
 

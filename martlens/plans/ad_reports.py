@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import uuid
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,3 +183,17 @@ def ads_per_user_daily_reach(spark: SparkSession, root: str, threshold: int = ad
 def ad_order_attribution(spark: SparkSession, root: str, window_hours: int = 24) -> DataFrame:
     actions = read_table(spark, root, "user_visit_action")
     return ad_effects.ad_order_attribution(_clicks(spark, root), actions, window_hours)
+
+
+REACH_PERIODS = (("2026-03-30", "2026-03-30"), ("2026-03-24", "2026-03-30"), ("2026-03-01", "2026-03-30"))
+
+
+def ad_reach_any_period(spark: SparkSession, root: str, periods: Sequence[tuple[str, str]] = REACH_PERIODS) -> DataFrame:
+    """Distinct users per ad over any days; the log is read once, to store a summary per day and ad."""
+    stored = fresh_location(spark, "ad-reach")
+    ad_effects.reach_summaries(_clicks(spark, root)).write.partitionBy("day").parquet(stored)
+    return ad_effects.reach_in_periods(spark.read.parquet(stored), periods)
+
+
+def ads_during_shop_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return ad_effects.ads_during_sessions(_clicks(spark, root), read_table(spark, root, "user_visit_action"))

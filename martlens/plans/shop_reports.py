@@ -15,7 +15,7 @@ from martlens.operators import categories as cat
 from martlens.operators import cohort as coh
 from martlens.operators import products as prod
 from martlens.operators import sessions as ses
-from martlens.plans import ingest, nightly, reports, requests
+from martlens.plans import daily_categories, ingest, nightly, reports, requests
 from martlens.schemas import ACTION_COLUMNS
 from martlens.session import fresh_location
 from martlens.sources.tables import read_table
@@ -212,6 +212,23 @@ def related_products(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.related_products(_actions(spark, root))
 
 
+def traffic_by_level(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.traffic_by_level(_actions(spark, root), _cities(spark, root))
+
+
+def unpaid_order_reminders(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.unpaid_orders(_actions(spark, root))
+
+
+def daily_category_update(spark: SparkSession, root: str) -> DataFrame:
+    """Every date loaded one after the other, as night after night would, and the last one once more."""
+    actions, store = _actions(spark, root), fresh_location(spark, "daily-categories")
+    dates = [r.date for r in actions.where(ingest.valid_day()).select("date").distinct().orderBy("date").collect()]  # a row per day
+    for date in [*dates, *dates[-1:]]:
+        daily_categories.load_date(actions, date, store)
+    return daily_categories.daily_category_counts(spark, store)
+
+
 def page_flow_per_request(spark: SparkSession, root: str) -> DataFrame:
     return requests.page_flow_per_request(
         read_table(spark, root, "report_requests"), _actions(spark, root), _users(spark, root)
