@@ -45,7 +45,7 @@ def write_shuffled_shards(
     place, longer = F.col("start") + F.col("pos"), more * (least + 1)
     in_longer = place < longer
     shuffled = (
-        scattered.repartition(buckets, bucket)
+        scattered.repartitionById(buckets, bucket)  # a task for each bucket
         .sortWithinPartitions(bucket, order, *spread_by)
         .groupBy(bucket)
         .agg(F.shuffle(F.collect_list(F.struct(*df.columns)), seed).alias(record))

@@ -85,7 +85,8 @@ def mixed(
     Null and empty texts have size 0 and 0 copies. Repeated rows count each
     for itself. The same rows and ``seed`` give the same mix, however they
     are partitioned. An empty table gives an empty result. ``row_key`` names a
-    column of unique longs to return as well, for ids that are null or repeat.
+    column of unique longs to return as well; with it, null and repeated ids are spread
+    over groups like all others.
     """
     rows = checkpointed(
         docs.select(
@@ -102,7 +103,7 @@ def mixed(
     level = (
         rows.join(targets, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("rate", F.when(F.col("size") > 0, rate).otherwise(0.0))
-        .withColumn("part", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(groups)).cast("int"))
+        .withColumn("part", F.pmod(F.xxhash64("id", "row", F.lit(seed)), F.lit(groups)).cast("int"))
         .withColumn("whole", F.floor("rate").cast("int"))
         .withColumn("open", F.col("rate") - F.col("whole"))
         .select(*(c.split()[0] for c in SETTLED.split(", ")))

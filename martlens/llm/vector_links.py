@@ -8,9 +8,10 @@ neighbours are likely neighbours. Recall is audited against a full search for a
 sample. While it falls short, new baskets and further rounds follow, and in the
 end a comparison of all vectors with each other.
 
-The lists only steer the search. Links (pairs at or above the wanted cosine)
-don't need a place in them: each comparison also joins all vectors that its
-links connect, so dense groups don't crowd out weaker links. The joins define
+A list that is full of links (pairs at or above the wanted cosine) is saturated:
+there are probably more. It may grow to twice its length in every round, for
+links alone, so a dense group doesn't crowd out the weaker ones. Each comparison
+also joins all vectors that its links connect. The joins define
 components, and within each component all vectors are compared in blocks, which
 makes its link counts exact however dense it is. Equal vectors count as one
 until the end.
@@ -30,8 +31,8 @@ from martlens.llm.components import connected_components
 from martlens.llm.lineage import checkpointed, hashed_sample
 
 BASKET_ROWS, TABLES = 256, 4
-#: Vectors that are introduced to one vector's neighbours at a time.
-INTRODUCED = 64
+#: Neighbours of one vector that are introduced to each other at a time, and how many of them one task gets.
+INTRODUCED, CROWD = 64, 4096
 COMPARED_BLOCK = 2048
 #: Where ``joined`` is set, links connect ``a`` with ``b``; other edges belong to the list of ``a``.
 EDGES = "a long, b long, cosine float, joined boolean"
@@ -77,14 +78,13 @@ def _joins(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
     return _edges(ids[moved], least[moved], 1, True)
 
 
-def _compared(ids: np.ndarray, x: np.ndarray, k: int, floor: np.ndarray, min_cosine: float) -> list[pd.DataFrame]:
-    """The ``k`` nearest others of each row, above its ``floor``, and the joins by all links among the rows."""
+def _compared(ids: np.ndarray, x: np.ndarray, k: int, longest: int, floor: np.ndarray, min_cosine: float) -> list[pd.DataFrame]:
+    """The ``k`` nearest others of each row, up to ``longest`` if they are links, above its ``floor``, and the joins by all links."""
     cosines = x @ x.T
     np.fill_diagonal(cosines, -2)
-    k = min(k, len(ids) - 1)
-    best = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
+    best = np.argsort(-cosines, axis=1)[:, : min(longest, len(ids) - 1)]
     values = np.take_along_axis(cosines, best, 1).astype(np.float32)
-    row, column = np.nonzero(values > floor[:, None])
+    row, column = np.nonzero((values > floor[:, None]) & ((np.arange(best.shape[1]) < k) | (values >= min_cosine)))
     found = [_edges(ids[row], ids[best[row, column]], values[row, column], False)]
     linked = cosines >= min_cosine
     return [*found, _joins(ids, linked)] if linked.any() else found
@@ -113,7 +113,7 @@ def first_neighbours(units: DataFrame, count: int, k: int, min_cosine: float, se
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["id"].to_numpy()
-        return _concat(_compared(ids, _matrix(group["unit"]), k, np.full(len(ids), -1.5), min_cosine) if len(ids) > 1 else [])
+        return _concat(_compared(ids, _matrix(group["unit"]), k, k, np.full(len(ids), -1.5), min_cosine) if len(ids) > 1 else [])
 
     return (
         dealt.join(sizes, ["table", "basket"])
@@ -123,45 +123,52 @@ def first_neighbours(units: DataFrame, count: int, k: int, min_cosine: float, se
     )
 
 
-def shortened(edges: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest per vector, and every join."""
+def shortened(edges: DataFrame, k: int, longest: int, min_cosine: float) -> DataFrame:
+    """The ``k`` nearest per vector, up to ``longest`` if they are links, and every join."""
     nearest = W.partitionBy("a", "joined").orderBy(F.desc("cosine"), "b")
+    listed = F.col("joined") | (F.col("rank") <= k) | (F.col("rank") <= longest) & (F.col("cosine") >= min_cosine)
     once = edges.groupBy("a", "b", "joined").agg(F.max("cosine").alias("cosine")).select("a", "b", "cosine", "joined")
-    return once.withColumn("rank", F.row_number().over(nearest)).where(F.col("joined") | (F.col("rank") <= k)).drop("rank")
+    return once.withColumn("rank", F.row_number().over(nearest)).where(listed).drop("rank")
 
 
-def introduced(units: DataFrame, lists: DataFrame, k: int, min_cosine: float, tasks: int, turn: int) -> DataFrame:
+def introduced(units: DataFrame, lists: DataFrame, k: int, longest: int, min_cosine: float, tasks: int, turn: int) -> DataFrame:
     """Better edges, and joins, found by comparing the neighbours of each vector with each other.
 
     Where they are many, only those that a hash places close together are
-    compared; each ``turn`` has an order of its own, so others meet then.
+    compared; each ``turn`` has an order of its own, so others meet then. The
+    neighbours of a crowded vector are dealt to several tasks, and a task holds
+    those of few vectors at a time.
     """
-    full = F.when(F.count("*") >= k, F.min("cosine"))
+    full = F.when(F.count("*") >= k, F.least(F.min("cosine"), F.lit(min_cosine)))  # a saturated list takes every link
     worst = lists.groupBy("a").agg(full.alias("worst")).withColumnRenamed("a", "id")
     state = units.join(worst, "id", "left").select(F.col("id").alias("b"), "unit", F.coalesce("worst", F.lit(-1.5)).cast("float").alias("worst"))
     met = lists.select("a", "b").union(lists.select("b", "a")).union(units.select("id", "id")).distinct()
+    crowds = met.groupBy("a").count().where(F.col("count") > CROWD).select("a", F.ceil(F.col("count") / CROWD).alias("parts"))
+    part = F.pmod(F.xxhash64("b", F.lit(turn)), F.coalesce("parts", F.lit(1)))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        batches = [b for b in batches if len(b)]
-        if not batches:
-            return
-        rows = pd.concat(batches)
-        hosts, guests, worst = rows["a"].to_numpy(np.int64), rows["b"].to_numpy(np.int64), rows["worst"].to_numpy(np.float32)
-        x = _matrix(rows["unit"])
-        cuts = [0, *(np.flatnonzero(np.diff(hosts)) + 1).tolist(), len(hosts)]
-        found = []
-        for start, end in zip(cuts, cuts[1:]):
-            for at in range(start, end, INTRODUCED):
-                part = slice(max(start, min(at, end - INTRODUCED)), min(at + INTRODUCED, end))
-                if part.stop - part.start > 1:
-                    found += _compared(guests[part], x[part], k, worst[part], min_cosine)
-            if len(found) > 2000:
-                yield _concat(found).drop_duplicates(["a", "b", "joined"])
-                found = []
-        yield _concat(found).drop_duplicates(["a", "b", "joined"])
-
-    guests = met.join(state, "b").select("a", "b", "unit", "worst").repartition(tasks, "a")
-    return guests.sortWithinPartitions("a", F.xxhash64("b", F.lit(turn))).mapInPandas(compare, EDGES)
+        rest = None
+        for batch in (*batches, None):
+            rows = rest if batch is None else batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            if rows is None or not len(rows):
+                continue
+            hosts, guests, worst = rows["a"].to_numpy(np.int64), rows["b"].to_numpy(np.int64), rows["worst"].to_numpy(np.float32)
+            x = _matrix(rows["unit"])
+            cuts = [0, *(np.flatnonzero(np.diff(hosts)) + 1).tolist(), len(hosts)]
+            if batch is not None:  # more neighbours of the last vector may follow
+                waiting = len(hosts) - cuts[-2]
+                cuts[-1] -= waiting if waiting < 2 * INTRODUCED else INTRODUCED + waiting % INTRODUCED
+                rest = rows.iloc[cuts[-1] :]
+            found = []
+            for start, end in zip(cuts, cuts[1:]):
+                for at in range(start, end, INTRODUCED):
+                    some = slice(max(start, min(at, end - INTRODUCED)), min(at + INTRODUCED, end))
+                    if some.stop - some.start > 1:
+                        found += _compared(guests[some], x[some], k, longest, worst[some], min_cosine)
+            yield _concat(found).drop_duplicates(["a", "b", "joined"])
+
+    dealt = met.join(crowds, "a", "left").withColumn("part", part).join(state, "b").select("a", "part", "b", "unit", "worst")
+    return dealt.repartition(tasks, "a", "part").sortWithinPartitions("a", "part", F.xxhash64("b", F.lit(turn))).mapInPandas(compare, EDGES)
 
 
 def counted_links(units: DataFrame, placed: DataFrame, min_cosine: float) -> DataFrame:
@@ -248,10 +255,11 @@ def linked_vectors(
     graph, done = None, 0
     while True:
         near = first_neighbours(units.select("id", "unit"), count, neighbours, min_cosine, seed + done)
-        graph = checkpointed(shortened(graph.union(near) if graph else near, neighbours))
+        graph = checkpointed(shortened(graph.union(near) if graph else near, neighbours, neighbours << done, min_cosine))
         for done in range(done + 1, done + 1 + rounds):
-            better = introduced(units.select("id", "unit"), graph.where("not joined"), neighbours, min_cosine, tasks, done)
-            graph = checkpointed(shortened(graph.union(better), neighbours))
+            longest = neighbours << done
+            better = introduced(units.select("id", "unit"), graph.where("not joined"), neighbours, longest, min_cosine, tasks, done)
+            graph = checkpointed(shortened(graph.union(better), neighbours, longest, min_cosine))
         placed = checkpointed(connected_components(graph.where("joined")))
         if audited_recall(units, placed, min_cosine, audited, seed) >= recall:
             break

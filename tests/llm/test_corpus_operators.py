@@ -23,7 +23,7 @@ from martlens.llm import (
     bpe, chat_examples, components, main_text, queries, secret_scan, shuffled_shards, simhash, source_mix, top_scores,
     toxicity, vector_links,
 )
-from martlens.llm.lineage import ensure_checkpoint_dir
+from martlens.llm.lineage import checkpointed, ensure_checkpoint_dir
 from martlens.session import fresh_location
 
 DOCS = "doc_id long, text string, source string, ID string, size int, copies int, record int, shard int, `order` int, fp int"
@@ -256,11 +256,31 @@ def test_neighbours_of_a_crowded_vector_meet_others_each_turn(spark):
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     units = vector_links.unit_vectors(frame, "vec_id", "embedding")
     lists = spark.range(1, 300).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"), F.lit(-1.0).cast("float").alias("cosine"))
-    met = lambda turn: {(r.a, r.b) for r in vector_links.introduced(units, lists, 63, 2.0, 4, turn).collect()}
+    met = lambda turn: {(r.a, r.b) for r in vector_links.introduced(units, lists, 63, 63, 2.0, 4, turn).collect()}
     first, again, second = met(1), met(1), met(2)
     assert first == again and len(second - first) > len(second) / 2
 
 
+@pytest.mark.parametrize("crowd,rows_at_once", [(4096, 10_000), (100, 70)])
+def test_saturated_lists_grow_and_others_do_not(spark, monkeypatch, crowd, rows_at_once):
+    """60 near copies fill each other's lists; 240 vectors far from everything don't. A crowd may be dealt to several tasks."""
+    rnd = np.random.default_rng(11)
+    x = np.vstack([np.eye(1, 48) + 0.01 * rnd.standard_normal((60, 48)), rnd.standard_normal((240, 48))])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    units = checkpointed(vector_links.unit_vectors(frame, "vec_id", "embedding"))
+    monkeypatch.setattr(vector_links, "CROWD", crowd)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows_at_once)
+    try:
+        graph = checkpointed(vector_links.shortened(vector_links.first_neighbours(units, 300, 5, 0.95, 1), 5, 5, 0.95))
+        better = vector_links.introduced(units, graph.where("not joined"), 5, 20, 0.95, 4, 1)
+        sizes = vector_links.shortened(graph.union(better), 5, 20, 0.95).where("not joined").groupBy("a").count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert all((5 < r["count"] <= 20) if r.a < 60 else r["count"] == 5 for r in sizes) and len(sizes) == 300
+
+
 def test_links_are_whole_when_the_rounds_run_out(spark, monkeypatch):
     x, frame = vector_rows(spark)
     unit = x / np.linalg.norm(x, axis=1)[:, None]
