@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlens.llm.lineage import hashed_sample
+from martlens.llm.lineage import checkpointed, hashed_sample
 from martlens.llm.logistic import fit_logistic, sigmoid
 
 #: Insults known beforehand.
@@ -173,7 +173,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000, seed: i
     """
     chosen = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     chosen = hashed_sample(chosen, "doc_id", sample_rows // 2, seed)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = checkpointed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     lexicon = learn_lexicon(sample)
     entries = len(lexicon.entries)
 
@@ -194,6 +194,5 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000, seed: i
     x = np.zeros((len(rows), lexicon.width))
     for i, found in enumerate(rows["findings"]):
         x[i, list(found)] = 1
-    repeats = np.minimum(rows["count"].to_numpy(), 50)
-    x, y = np.repeat(x, repeats, 0), np.repeat(model.posterior(unpack(rows["votes"])) if len(rows) else np.zeros(0), repeats)
-    return ToxicityModel(lexicon, fit_logistic(x, y, penalty=0.1))
+    y = model.posterior(unpack(rows["votes"])) if len(rows) else np.zeros(0)
+    return ToxicityModel(lexicon, fit_logistic(x, y, penalty=0.1, counts=rows["count"].to_numpy(float)))
