@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martlens.operators.shares import share_summary
+from martlens.plans.daily_categories import daily_category_counts
 from martlens.plans import ad_reports, reports, shop_reports
 from martlens.session import fresh_location
 from martlens.sources.tables import read_table
@@ -63,7 +64,9 @@ def test_category_report_and_stream_run_from_the_command_line(spark, sf001, data
     topic = spark.read.parquet(f"{data_dir}/sf0.001/ads_log.parquet")
     topic.write.parquet(f"{out}/topic")
     commands.main(["ads-stream", str(data_dir / "sf0.001"), f"{out}/job", "--replay", f"{out}/topic", "--threshold", "20"])
-    assert spark.read.parquet(f"{out}/job/admitted_clicks").count() > 0
+    assert spark.read.parquet(f"{out}/job/click_totals").count() > 0 and spark.read.parquet(f"{out}/job/blacklist").count() >= 40
+    commands.main(["category-update", sf001, f"{out}/daily", "--date", "2026-03-10"])
+    assert daily_category_counts(spark, f"{out}/daily").where("day = '2026-03-10'").count() > 10
 
 
 def test_the_log_is_read_and_deduplicated_once(spark, sf001):
