@@ -82,6 +82,10 @@ def _totals() -> list[Column]:
 def _ranked_per_request(cells: DataFrame, conds: DataFrame, admitted: Column, n: int) -> DataFrame:
     """Top-n categories per request from counts per cohort cell; ``admitted`` says which cells a request takes."""
     counts = cells.join(broadcast_if_small(conds, SMALL_ROWS), admitted).groupBy("request_id", "category_id").agg(*_totals())
+    return _top_per_request(counts, n)
+
+
+def _top_per_request(counts: DataFrame, n: int) -> DataFrame:
     ranked = top_n_per_group(counts, ["request_id"], ranking_order(), n)
     return ranked.select("request_id", "rank", "category_id", "click_count", "order_count", "pay_count")
 
@@ -114,6 +118,11 @@ def category_reports_with_profiles(
 
     Professions and genders compare trimmed and lower-cased; a null value is
     in no list. Requests without a list take all.
+
+    Each user gets the numbers of the requests that admit them. Users with
+    equal numbers then count as one, and dates and cities narrow the numbers
+    of these cells, so no action is ever paired with a request that leaves it
+    out. The queued requests travel as one value with every task.
     """
     normalized = lambda name: F.transform(name, normalized_text).alias(f"{name}_in")
     conds = parse_conditions(requests).select(
@@ -121,18 +130,30 @@ def category_reports_with_profiles(
         normalized("professionals"), normalized("gender"),
         F.transform("city", lambda c: c.try_cast("long")).alias("city_in"),
     )
-    people = users.select(
-        "user_id", "age", normalized_text("professional").alias("profession"), normalized_text("gender").alias("gender")
-    )
+    queue = conds.agg(F.array_sort(F.collect_list(F.struct(*conds.columns))).alias("queue")).scalar()
+    listed = lambda wanted, value: wanted.isNull() | F.coalesce(F.array_contains(wanted, value), F.lit(False))
+
+    def admits_user(number: Column) -> Column:
+        r = F.get("queue", number)
+        ages = _age_ok(F.col("age"), r["start_age"], r["end_age"])
+        return ages & listed(r["professionals_in"], normalized_text("professional")) & listed(r["gender_in"], normalized_text("gender"))
+
+    def admits_cell(number: Column) -> Column:
+        r = F.get("queue", number)
+        return F.coalesce(_date_ok(F.col("date"), r["start_date"], r["end_date"]), F.lit(False)) & listed(r["city_in"], F.col("city_id"))
+
+    numbers = F.transform("queue", lambda _, i: i)
+    people = users.withColumn("queue", queue).select("user_id", F.filter(numbers, admits_user).alias("admitted_by"))
     cells = (
         category_counts(actions, by=("date", "city_id", "user_id"))
-        .join(people, "user_id")
-        .groupBy("date", "city_id", "age", "profession", "gender", "category_id")
+        .join(people.where(F.size("admitted_by") > 0), "user_id")
+        .groupBy("date", "city_id", "admitted_by", "category_id")
         .agg(*_totals())
+        .withColumn("queue", queue)
     )
-    listed = lambda wanted, value: F.col(wanted).isNull() | F.coalesce(F.array_contains(wanted, F.col(value)), F.lit(False))
-    profile = listed("professionals_in", "profession") & listed("gender_in", "gender") & listed("city_in", "city_id")
-    return _ranked_per_request(cells, conds, _in_bounds() & profile, n)
+    taken = cells.withColumn("number", F.explode(F.filter("admitted_by", admits_cell)))
+    counts = taken.groupBy(F.get("queue", F.col("number"))["request_id"].alias("request_id"), "category_id").agg(*_totals())
+    return _top_per_request(counts, n)
 
 
 def page_flow_per_request(requests: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:

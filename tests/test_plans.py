@@ -43,3 +43,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(shop_reports.top_sessions_per_category(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_actions_are_not_paired_with_every_request(spark, sf001):
+    assert "NestedLoop" not in _plan(shop_reports.category_reports_with_profiles(spark, sf001))

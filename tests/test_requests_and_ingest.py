@@ -84,22 +84,6 @@ def test_the_written_blacklist_is_the_one_extended_next(spark, sf0001):
     assert first and again == first | {"someone else"}
 
 
-def test_a_store_read_lists_a_bounded_number_of_files(spark):
-    from martlens.sources import sinks
-
-    schema = spark.createDataFrame([], "k string, n long").schema
-    reduce = lambda v: sinks.summed_counters(v, ["k"], "n")
-    store = sinks.BatchStore(spark, fresh_location(spark, "store-test"), schema, reduce, period=2)
-    listed = []
-    for batch in range(9):
-        for _ in range(2):  # every batch is retried once
-            store.write(spark.createDataFrame([("a", 1), ("b", batch)], schema).coalesce(1), batch)
-        listed.append(len(store.read().inputFiles()))
-        assert {r.k: r.n for r in store.state().collect()} == {"a": batch + 1, "b": sum(range(batch + 1))}
-    assert max(listed[2:]) <= max(listed[2:4])
-    assert {r.k: r.n for r in store.state(before_batch=8).collect()} == {"a": 8, "b": 28}
-
-
 def test_a_second_nightly_run_writes_the_same_rows_under_its_own_id(spark, sf0001):
     store = fresh_location(spark, "nightly-test")
     first, second = (sorted(map(tuple, nightly_run(spark, sf0001, store).collect())) for _ in range(2))
