@@ -44,15 +44,16 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
-    """Counts and positions of credentials in every document."""
+    """Counts and positions of credentials in every document; the checksum covers those that the base rules find."""
     found = read(spark, tables, "documents").select("doc_id", secret_scan.secret_spans("text").alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
-    spans = F.array_join(F.transform("found", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    listed = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
     return found.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
-        F.sha2(spans, 256).alias("base_sha256"),
-        spans.alias("spans"),
+        *[count(kind).alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
     )
 
 

@@ -2,25 +2,24 @@
 
 Every rule's regular expression yields a Boolean query over trigrams that any
 match must contain: sequences demand all their trigrams, alternatives any of
-theirs. For each batch of rows the task lists which rows contain each trigram
-that some rule asks for, intersects and unites these postings as the query
-says, and runs the expression on the remaining rows only. A rule without a
-mandatory trigram, such as a long hexadecimal number, reads every row. The
-index lives as long as its batch, so nothing is shuffled and texts of any
-length are searched whole.
+theirs. For each batch of rows one pass lists which rows contain each trigram
+that some rule asks for, however many rules there are. These postings are
+intersected and united as the query says, and the expression runs on the
+remaining rows only. A rule without a mandatory trigram, such as a long
+hexadecimal number, reads every row. The index lives as long as its batch, so
+nothing is shuffled and texts of any length are searched whole.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from re import _constants as ops
@@ -28,6 +27,8 @@ from re import _parser as parser
 
 #: Alternatives that a literal prefix may branch into before it is cut.
 MOST_BRANCHES = 64
+#: Bytes that are turned into trigrams at a time.
+BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class Rule:
 
     kind: str
     pattern: str
-    least: int
+    least: int = 0
     group: int = 0
     any_case: bool = False
 
@@ -48,7 +49,8 @@ class Rule:
         return [(m.start(), m.end(), self.kind) for m in found]
 
 
-RULES = (
+#: Credentials by how they are introduced or by their general form.
+BASE_RULES = (
     Rule(
         "assign",
         r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -57,8 +59,40 @@ RULES = (
         any_case=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
-    Rule("hex", r"[0-9a-f]+", 32),
+    Rule("hex", r"[0-9a-f]{32,}"),
 )
+#: Credentials whose issuer marks them with a prefix of its own, as publicly documented, and keys in their usual wrapping.
+MARKED_RULES = (
+    Rule("age_key", r"AGE-SECRET-KEY-1[0-9A-Z]{58}"),
+    Rule("atlassian", r"ATATT3[A-Za-z0-9_=-]{60,}"),
+    Rule("aws_session", r"ASIA[A-Z0-9]{16}"),
+    Rule("databricks", r"dapi[0-9a-f]{32}"),
+    Rule("digitalocean", r"do[opr]_v1_[0-9a-f]{64}"),
+    Rule("docker", r"dckr_pat_[A-Za-z0-9_-]{27}"),
+    Rule("github", r"gh[opsur]_[A-Za-z0-9]{36,}"),
+    Rule("github_fine", r"github_pat_[A-Za-z0-9_]{82}"),
+    Rule("gitlab", r"glpat-[A-Za-z0-9_-]{20,}"),
+    Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
+    Rule("google_oauth", r"GOCSPX-[A-Za-z0-9_-]{28}"),
+    Rule("grafana", r"glsa_[A-Za-z0-9]{32}_[0-9a-f]{8}"),
+    Rule("hugging_face", r"hf_[A-Za-z]{34}"),
+    Rule("json_web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    Rule("mailgun", r"key-[0-9a-f]{32}"),
+    Rule("new_relic", r"NRAK-[A-Z0-9]{27}"),
+    Rule("npm", r"npm_[A-Za-z0-9]{36}"),
+    Rule("postman", r"PMAK-[0-9a-f]{24}-[0-9a-f]{34}"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[^-]*(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?"),
+    Rule("pypi", r"pypi-AgEI[A-Za-z0-9_-]{50,}"),
+    Rule("sendgrid", r"SG\.[A-Za-z0-9_-]{22}\.[A-Za-z0-9_-]{43}"),
+    Rule("shopify", r"shp(?:at|ca|pa|ss)_[0-9a-fA-F]{32}"),
+    Rule("slack", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
+    Rule("slack_hook", r"hooks\.slack\.com/services/[A-Za-z0-9/]{40,}"),
+    Rule("square", r"sq0(?:atp|csp)-[A-Za-z0-9_-]{22,}"),
+    Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
+    Rule("url_login", r"://[A-Za-z0-9._~%-]{1,64}:[^\s/:@]{3,64}@[A-Za-z0-9]"),
+    Rule("vault", r"hvs\.[A-Za-z0-9_-]{24,}"),
+)
+RULES = BASE_RULES + MARKED_RULES
 
 #: A query is True (no condition), a trigram, or ("and" | "or", parts).
 Query = bool | str | tuple
@@ -69,7 +103,7 @@ def trigram_query(pattern: str) -> Query:
     parts: list[Query] = []
 
     def close(words: set[str]) -> None:
-        parts.append(_any([_all([w[i : i + 3] for i in range(len(w) - 2)]) for w in words]))
+        parts.append(_any([_all([w[i : i + 3] for i in range(len(w) - 2) if w[i : i + 3].isascii()]) for w in words]))
 
     def walk(items, words: set[str]) -> set[str]:
         """Extends the possible literal texts so far; closes them where they can't be followed."""
@@ -141,14 +175,39 @@ def matching_rows(query: Query, postings: dict[str, np.ndarray], rows: int) -> n
     return postings[query] if isinstance(query, str) else np.ones(rows, bool)
 
 
+def trigram_postings(texts: pa.LargeStringArray, trigrams: Iterable[str]) -> dict[str, np.ndarray]:
+    """Which texts contain each of the ASCII ``trigrams``, in either case, from one pass over the texts' bytes.
+
+    Bytes that occur in no trigram count as one letter, so three letters make a small number and a table says what it means.
+    """
+    wanted = sorted(trigrams)
+    letters = sorted(set("".join(wanted)))
+    bits = len(letters).bit_length()
+    number = np.zeros(256, np.uint32)
+    for n, letter in enumerate(letters, 1):
+        number[[ord(letter), ord(letter.upper())]] = n
+    code = lambda a, b, c: a << 2 * bits | b << bits | c
+    meaning = np.zeros(1 << 3 * bits, np.uint16)
+    for n, trigram in enumerate(wanted, 1):
+        meaning[code(*number[[ord(letter) for letter in trigram]])] = n
+    found = np.zeros((len(wanted), len(texts)), bool)
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    for at in range(ends[0], ends[-1] - 2, BLOCK):
+        n = number[np.frombuffer(data, np.uint8, min(BLOCK + 2, ends[-1] - at), at)]
+        seen = meaning[code(n[:-2], n[1:-1], n[2:])]
+        places = np.flatnonzero(seen)
+        rows = np.searchsorted(ends, places + at, "right") - 1
+        whole = places + at + 3 <= ends[rows + 1]  # not across two texts
+        found[seen[places[whole]] - 1, rows[whole]] = True
+    return dict(zip(wanted, found))
+
+
 def find_secrets(texts: pd.Series, rules: tuple[Rule, ...] = RULES) -> list[list[tuple[int, int, str]]]:
     """(start, end, kind) of every secret in each text, in code points, by start and then by rule."""
     column = pa.array(texts, pa.large_string(), from_pandas=True).fill_null("")
     queries = [trigram_query(rule.pattern) for rule in rules]
-    lowered = pc.ascii_lower(column)
-    postings = {
-        t: pc.match_substring(lowered, t).to_numpy(zero_copy_only=False) for t in set().union(*map(trigrams_of, queries))
-    }
+    postings = trigram_postings(column, set().union(*map(trigrams_of, queries)))
     found: list[list[tuple[int, int, str]]] = [[] for _ in range(len(column))]
     for rule, query in zip(rules, queries):
         regex = rule.regex()

@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,32 @@ def test_secrets_equal_a_scan_without_an_index(spark, odd_docs):
             assert row.clean == row.text
 
 
+def test_credentials_marked_by_their_issuer(spark, tmp_path):
+    # Made-up credentials that only have the right form.
+    marked = {
+        "github": "ghp_" + "a1B2" * 9, "slack": "xoxb-" + "1234567890-abc", "google": "AIza" + "x" * 35, "stripe": "sk_live_" + "0" * 24,
+        "private_key": "-----BEGIN RSA PRIVATE KEY-----\nabc=\n-----END RSA PRIVATE KEY-----", "url_login": "://me:secret1@h",
+    }
+    texts = [f"é {value} and more" for value in marked.values()] + [f"token={marked['github']}", None, "ghp_ xoxb- sk_live_ ://a:b"]
+    docs_frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in queries.document_secrets(spark, str(tmp_path)).collect()}
+    digest = lambda spans: hashlib.sha256(spans.encode()).hexdigest()
+    for i, (kind, value) in enumerate(marked.items()):
+        assert found[i].spans == f"{kind}:2:{2 + len(value)}" and found[i].base_sha256 == digest("")
+    both = found[len(marked)]
+    assert (both.n_assign, both.n_access, both.n_hex) == (1, 0, 0)
+    assert both.spans == "assign:0:46,github:6:46" and both.base_sha256 == digest("assign:0:46")
+    assert [found[i].spans for i in (len(marked) + 1, len(marked) + 2)] == ["", ""]
+
+
+def test_postings_do_not_span_texts(monkeypatch):
+    monkeypatch.setattr(secret_scan, "BLOCK", 5)
+    texts = ["xxAK", "IA", "", "some akia", "a", "AKI" * 4, "éAKIé"]
+    postings = secret_scan.trigram_postings(pa.array(texts, pa.large_string()), ["aki", "kia", "e a"])
+    assert {t: rows.tolist() for t, rows in postings.items()} == {t: [t in x.lower() for x in texts] for t in ("aki", "e a", "kia")}
+    assert secret_scan.find_secrets(pd.Series([], dtype=object)) == [] and secret_scan.find_secrets(pd.Series([None])) == [[]]
+
+
 def test_trigram_queries_of_rules():
     query = secret_scan.trigram_query
     assert query("[0-9a-f]+") is True and query("a?b*") is True
