@@ -103,7 +103,7 @@ def trigram_query(pattern: str) -> Query:
     parts: list[Query] = []
 
     def close(words: set[str]) -> None:
-        parts.append(_any([_all([w[i : i + 3] for i in range(len(w) - 2) if w[i : i + 3].isascii()]) for w in words]))
+        parts.append(_any([_all([w[i : i + 3] for i in range(len(w) - 2) if w[i : i + 3].isascii()]) for w in sorted(words)]))
 
     def walk(items, words: set[str]) -> set[str]:
         """Extends the possible literal texts so far; closes them where they can't be followed."""
