@@ -1,22 +1,23 @@
 """Toxicity scores from weak supervision.
 
-Many weak voters read every text: each looks for one share of a lexicon, for
-insults that are known beforehand, or for a pattern such as addressing
+Many weak voters read every text: each looks for a few lexicon entries of like
+evidence, for insults that are known beforehand, or for a pattern such as addressing
 somebody with an insult. A generative label model explains how often the
 voters agree: it estimates each one's hit rates on toxic and on clean texts,
 and how far pairs agree beyond that, so that voters who echo each other count
 for less. Its posterior labels train a linear classifier over the lexicon's
 words and the patterns, which scores every text.
 
-The lexicon comes from a bounded sample of labelled texts; vote counts come
-from all texts. Texts are read once, where they lie, and only the numbers of
-the entries found travel on.
+The lexicon comes from a bounded sample of labelled texts; the label model
+counts the votes on all texts. Texts are read once, where they lie, and only
+how often each pattern of votes occurs is stored. Every round of the fit sums
+these patterns up where they are.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -36,8 +37,11 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Letters at a word's start that stand for its inflections and compounds.
 STEM = 7
 
-LEXICON_VOTERS = 6
+#: Voters that share the lexicon; with the patterns' voters they fit one 64-bit number.
+LEXICON_VOTERS = 40
 VOTERS = LEXICON_VOTERS + 3
+#: Correlations up to this are taken for chance; over many voters they would add up.
+CHANCE = 0.1
 
 
 @dataclass
@@ -67,8 +71,8 @@ class Lexicon:
 
 
 def votes(findings: np.ndarray, entries: int) -> int:
-    """The voters that say toxic, one bit each: lexicon shares, then the patterns."""
-    bits = {int(f) % LEXICON_VOTERS if f < entries else LEXICON_VOTERS + int(f) - entries for f in findings}
+    """The voters that say toxic, one bit each: groups of neighbours in the lexicon, which lists the best evidence first, then the patterns."""
+    bits = {int(f) * LEXICON_VOTERS // entries if f < entries else LEXICON_VOTERS + int(f) - entries for f in findings}
     return sum(1 << b for b in bits)
 
 
@@ -119,31 +123,77 @@ class LabelModel:
         return sigmoid(np.log(self.prior / (1 - self.prior)) + log_odds @ self.weight)
 
 
-def fit_label_model(patterns: np.ndarray, counts: np.ndarray, prior: float, rounds: int = 50) -> LabelModel:
-    """Expectation maximization over the distinct vote patterns of all texts.
+@dataclass
+class Moments:
+    """Sums over texts, for clean and toxic ones: how many, each voter's votes, and each pair's common votes."""
+
+    texts: np.ndarray
+    votes: np.ndarray
+    pairs: np.ndarray
+
+    def __add__(self, other: Moments) -> Moments:
+        return Moments(self.texts + other.texts, self.votes + other.votes, self.pairs + other.pairs)
+
+
+def label_moments(model: LabelModel, patterns: np.ndarray, counts: np.ndarray) -> Moments:
+    """What ``model`` makes of rows of 0/1 votes that occur ``counts`` times."""
+    toxic = model.posterior(patterns)
+    shares = np.array([1 - toxic, toxic]) * counts
+    return Moments(shares.sum(1), shares @ patterns, np.array([(patterns * s[:, None]).T @ patterns for s in shares]))
+
+
+def fit_label_model(summed: Callable[[LabelModel], Moments], voters: int, prior: float, rounds: int = 25) -> LabelModel:
+    """Expectation maximization; ``summed`` gives the moments of all texts under a model.
 
-    After each round the voters' covariance within either label is measured.
-    A voter's weight is 1 / (1 + the sum of its absolute correlations with
-    the others), so a block of voters that always agree has one voice.
+    It begins with four fifths of every voter's votes taken for right. From
+    the second round on, the voters' correlation within either label is measured. A voter's weight is 1 / (1 + the sum of its absolute
+    correlations with the others), so a block of voters that always agree has
+    one voice.
     """
-    voters = patterns.shape[1]
-    model = LabelModel(prior, np.array([np.full(voters, 0.01), np.full(voters, 0.4)]), np.ones(voters))
-    for _ in range(rounds):
-        toxic = model.posterior(patterns)
-        shares = np.array([1 - toxic, toxic]) * counts
-        totals = shares.sum(1) + 2
-        rates = np.clip((shares @ patterns + [[0.01], [0.8]]) / totals[:, None], 1e-4, 0.99)
+    even = LabelModel(prior, np.full((2, voters), 0.5), np.ones(voters))
+    found = summed(even)
+    often = found.votes.sum(0) / max(found.texts.sum(), 1)
+    model = LabelModel(prior, np.clip([0.2 * often / (1 - prior), 0.8 * often / prior], 1e-4, 0.9), np.ones(voters))
+    for done in range(rounds):
+        found = summed(model)
+        rates = np.clip((found.votes + [[0.01], [0.8]]) / (found.texts + 2)[:, None], 1e-4, 0.99)
         together = np.zeros((voters, voters))
-        for share, rate in zip(shares, rates):
-            away = patterns - rate
+        for texts, votes, pairs, rate in zip(found.texts, found.votes, found.pairs, rates):
+            away = pairs - np.outer(rate, votes) - np.outer(votes, rate) + texts * np.outer(rate, rate)
             spread = np.sqrt(rate * (1 - rate))
-            together += (away * share[:, None]).T @ away / max(share.sum(), 1) / np.outer(spread, spread) / 2
+            alike = np.abs(away / max(texts, 1) / np.outer(spread, spread))
+            together += np.where(alike > CHANCE, alike, 0) / 2
         np.fill_diagonal(together, 0)
-        prior = float(np.clip(shares[1].sum() / counts.sum(), 1e-4, 0.5))
-        model = LabelModel(prior, rates, 1 / (1 + np.abs(together).sum(1)))
+        settled = np.abs(rates - model.rates).max() < 1e-3
+        prior = float(np.clip(found.texts[1] / max(found.texts.sum(), 1), 1e-4, 0.5))
+        model = LabelModel(prior, rates, 1 / (1 + together.sum(1)) if done else np.ones(voters))
+        if settled and done > 1:
+            break
     return model
 
 
+def unpacked(votes: Iterable[int]) -> np.ndarray:
+    """Rows of 0/1 votes from their numbers."""
+    return (np.asarray(votes, np.int64)[:, None] >> np.arange(VOTERS) & 1).astype(float)
+
+
+def summed_by_spark(counted: DataFrame) -> Callable[[LabelModel], Moments]:
+    """Moments of stored vote patterns (votes, count); each partition sends one row of fixed size."""
+
+    def summed(model: LabelModel) -> Moments:
+        def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = Moments(np.zeros(2), np.zeros((2, VOTERS)), np.zeros((2, VOTERS, VOTERS)))
+            for batch in batches:
+                total += label_moments(model, unpacked(batch["votes"]), batch["count"].to_numpy(float))
+            yield pd.DataFrame({name: [value.ravel()] for name, value in vars(total).items()})
+
+        rows = counted.mapInPandas(part, "texts array<double>, votes array<double>, pairs array<double>").toPandas()
+        texts, votes, pairs = (np.sum([np.asarray(v) for v in rows[name]], axis=0) for name in ("texts", "votes", "pairs"))
+        return Moments(texts, votes.reshape(2, VOTERS), pairs.reshape(2, VOTERS, VOTERS))
+
+    return summed
+
+
 @dataclass
 class ToxicityModel:
     lexicon: Lexicon
@@ -182,17 +232,16 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000, seed: i
             found = [lexicon.findings(t) for t in batch["text"]]
             yield pd.DataFrame({"findings": found, "votes": [votes(f, entries) for f in found]})
 
-    kinds = "findings array<int>, votes int"
-    counted = docs.select("text").mapInPandas(reading, kinds).groupBy("votes").count().toPandas()  # 2^VOTERS rows at most
-    unpack = lambda v: (np.asarray(v, np.int64)[:, None] >> np.arange(VOTERS) & 1).astype(float)
+    kinds = "findings array<int>, votes long"
+    counted = checkpointed(docs.select("text").mapInPandas(reading, kinds).groupBy("votes").count())
     toxic_share = sample.agg(F.avg("toxic")).first()[0] or 0.01
-    if not len(counted):
+    if counted.isEmpty():
         return ToxicityModel(lexicon, np.zeros(lexicon.width + 1))
-    model = fit_label_model(unpack(counted["votes"]), counted["count"].to_numpy(float), float(np.clip(toxic_share, 0.001, 0.5)))
+    model = fit_label_model(summed_by_spark(counted), VOTERS, float(np.clip(toxic_share, 0.001, 0.5)))
 
     rows = sample.select("text").mapInPandas(reading, kinds).groupBy("findings", "votes").count().toPandas()  # sample_rows at most
     x = np.zeros((len(rows), lexicon.width))
     for i, found in enumerate(rows["findings"]):
         x[i, list(found)] = 1
-    y = model.posterior(unpack(rows["votes"])) if len(rows) else np.zeros(0)
+    y = model.posterior(unpacked(rows["votes"])) if len(rows) else np.zeros(0)
     return ToxicityModel(lexicon, fit_logistic(x, y, penalty=0.1, counts=rows["count"].to_numpy(float)))

@@ -452,7 +452,7 @@ def test_correlated_voters_share_one_voice():
     echo = vote(0.7, 0.05)
     table = np.column_stack([vote(0.8, 0.02), vote(0.6, 0.02), vote(0.7, 0.03), echo, echo]).astype(float)
     patterns, counts = np.unique(table, axis=0, return_counts=True)
-    model = toxicity.fit_label_model(patterns, counts.astype(float), 0.2)
+    model = toxicity.fit_label_model(lambda m: toxicity.label_moments(m, patterns, counts.astype(float)), 5, 0.2)
     assert model.rates[1][:3] == pytest.approx([0.8, 0.6, 0.7], abs=0.08)
     assert max(model.weight[3:]) < 0.7 < min(model.weight[:3])
     assert np.mean((model.posterior(table) > 0.5) == toxic) > 0.95
