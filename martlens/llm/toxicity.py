@@ -146,9 +146,9 @@ def fit_label_model(summed: Callable[[LabelModel], Moments], voters: int, prior:
     """Expectation maximization; ``summed`` gives the moments of all texts under a model.
 
     It begins with four fifths of every voter's votes taken for right. From
-    the second round on, the voters' correlation within either label is measured. A voter's weight is 1 / (1 + the sum of its absolute
-    correlations with the others), so a block of voters that always agree has
-    one voice.
+    the second round on, the voters' correlation within either label is
+    measured. A voter's weight is 1 / (1 + the sum of its absolute correlations
+    with the others), so a block of voters that always agree has one voice.
     """
     even = LabelModel(prior, np.full((2, voters), 0.5), np.ones(voters))
     found = summed(even)
