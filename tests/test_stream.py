@@ -10,7 +10,8 @@ import pytest
 from martlens.operators import ads
 from martlens.schemas import AD_BLACKLIST, ADS_LOG
 from martlens.session import fresh_location
-from martlens.streaming import clicks_stream
+from martlens.sources import sinks
+from martlens.streaming import clicks_stream, user_groups
 from martlens.streaming.ads_job import BLACKLIST, RealtimeAdsJob, list_users
 from martlens.streaming.source import highest_offsets, read_file_click_stream
 
@@ -69,6 +70,18 @@ def test_an_arrival_batch_cut_in_two_is_admitted_in_full(spark, topic, new_job):
     assert new_job().admitted().count() == 6
 
 
+def test_many_users_share_a_state_value(spark, topic, new_job, monkeypatch):
+    """The admission of 30 users keeps two values, and judges each user alone."""
+    finish, queries = sinks.finish, []
+    monkeypatch.setattr(user_groups, "USER_GROUPS", 2)
+    monkeypatch.setattr(sinks, "finish", lambda started: finish(queries.extend(started) or started))
+    clicks = [click(i, i, user=str(i * i % 31), ad=str(i % 2)) for i in range(150)]
+    for part in (clicks[:80], clicks[80:]):
+        topic(part, new_job().run_available)
+    assert queries[0].recentProgress[-1]["stateOperators"][0]["numRowsTotal"] == 2
+    assert_equal_to_backfill(spark, new_job(), clicks)
+
+
 def test_a_lagging_partition_loses_no_click_and_moves_no_ban(spark, topic, new_job):
     """Partition 1 delivers clicks of seconds 1, 50 and 60 after partition 0 delivered two of second 100."""
     ahead = [click(0, 100), click(1, 101)]
