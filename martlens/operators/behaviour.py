@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlens.functions.columns import day_of_seconds, listed_ids, split_ids, utc_seconds
@@ -129,22 +129,41 @@ def traffic_by_level(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Clicks, sessions and users at every level of place (all, area, city), for all categories together and for each.
 
     A session or user counts once in every group, so groups of one level
-    needn't add up to the next. Clicks are first counted per session and cell,
-    and all levels are drawn from these counts in one pass. A null area is an
-    area of its own: ``place_level`` tells it from a subtotal.
+    needn't add up to the next. Clicks are first counted per cell and session,
+    and per cell and user. The first cell that a session or user has in a group
+    is marked, and one pass adds up the marks of all levels: it holds a row per
+    group, however many sessions and users there are. A null area is an area of
+    its own: ``place_level`` tells it from a subtotal.
     """
     placed = actions.where(is_click()).join(broadcast_if_small(cities.select("city_id", "area")), "city_id")
-    cell = ["area", "city_id", F.col("click_category_id").alias("category_id")]
-    cells = placed.groupBy(*cell, "session_id", "user_id").agg(F.count("*").alias("n"))
+    placed = placed.withColumn("category_id", F.col("click_category_id"))
+    cell = ["area", "city_id", "category_id"]
     places = [[], ["area"], ["area", "city_id"]]
-    levels = cells.groupingSets([p + c for p in places for c in ([], ["category_id"])], "area", "city_id", "category_id").agg(
+    levels = [c + p for c in ([], ["category_id"]) for p in places]
+    number = lambda level: sum(4 >> i for i, c in enumerate(cell) if c not in level)  # as grouping_id() numbers it
+
+    def marked(who: str) -> DataFrame:
+        rows = placed.groupBy(*cell, who).agg(F.count("*").alias("n"))
+        for level in levels[:-1]:
+            rest = [c for c in cell if c not in level]
+            first = F.row_number().over(Window.partitionBy(who, *level).orderBy(*rest)) == 1
+            rows = rows.withColumn(f"first_{number(level)}", first & F.col(who).isNotNull())
+        rows = rows.withColumn(f"first_{number(cell)}", F.col(who).isNotNull())
+        return rows.drop(who).withColumn("who", F.lit(who))
+
+    def distinct(who: str) -> Column:
+        counts = [F.when(F.grouping_id() == n, F.count_if((F.col("who") == who) & F.col(f"first_{n}"))) for n in map(number, levels)]
+        return F.coalesce(*counts, F.lit(0))
+
+    marks = marked("session_id").unionByName(marked("user_id"))
+    totals = marks.groupingSets(levels, *cell).agg(
         F.when(F.grouping("city_id") == 0, "city").when(F.grouping("area") == 0, "area").otherwise("all").alias("place_level"),
         (F.grouping("category_id") == 1).alias("all_categories"),
-        F.sum("n").alias("click_count"),
-        F.count_distinct("session_id").alias("session_count"),
-        F.count_distinct("user_id").alias("user_count"),
+        F.sum(F.when(F.col("who") == "session_id", F.col("n"))).alias("click_count"),
+        distinct("session_id").alias("session_count"),
+        distinct("user_id").alias("user_count"),
     )
-    return levels.select(
+    return totals.select(
         "place_level", "all_categories", "area", "city_id", "category_id", "click_count", "session_count", "user_count"
     )
 

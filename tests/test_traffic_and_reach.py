@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from martlens.operators import ad_effects, behaviour
 from martlens.plans.daily_categories import daily_category_counts, load_date
@@ -30,6 +31,26 @@ def test_a_null_area_is_no_subtotal(spark):
     }
 
 
+def test_distinct_visitors_of_all_levels_without_copying_them_per_level(spark):
+    rng = random.Random(5)
+    cities = [(c, str(c), rng.choice(["north", "south", None])) for c in range(6)] + [(5, "5", "west")]
+    clicks = [action("x", rng.choice(["a", "b", "c", None]), rng.choice([1, 2, 3, None]), rng.choice([7, 8]), city=rng.randrange(7)) for _ in range(60)]
+    found = behaviour.traffic_by_level(spark.createDataFrame(clicks, USER_VISIT_ACTION), spark.createDataFrame(cities, CITY_INFO))
+    expected = {}
+    for click in clicks:
+        for city, _, area in cities:
+            if city == click[12]:
+                for place in (("all", None, None), ("area", area, None), ("city", area, city)):
+                    for category in (None, click[6]):
+                        expected.setdefault((*place, category), []).append((click[2], click[1]))
+    distinct = lambda values: len(set(values) - {None})
+    assert {(r.place_level, r.area, r.city_id, r.category_id): (r.click_count, r.session_count, r.user_count) for r in found.collect()} == {
+        group: (len(seen), *map(distinct, zip(*seen))) for group, seen in expected.items()
+    }
+    copied = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert copied and not any("session_id#" in line or "user_id#" in line for line in copied)
+
+
 def test_reach_of_any_period_comes_from_mergeable_summaries(spark):
     """Users return on several days, and a late part of a day is summarised by itself."""
     day = lambda i: (DAY + dt.timedelta(days=i)).date()
