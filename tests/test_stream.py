@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from martlens.operators import ads
 from martlens.schemas import AD_BLACKLIST, ADS_LOG
 from martlens.session import fresh_location
 from martlens.sources import sinks
-from martlens.streaming import clicks_stream, user_groups
+from martlens.streaming import admission, clicks_stream, user_groups
 from martlens.streaming.ads_job import BLACKLIST, RealtimeAdsJob, list_users
 from martlens.streaming.source import highest_offsets, read_file_click_stream
 
@@ -82,6 +84,22 @@ def test_many_users_share_a_state_value(spark, topic, new_job, monkeypatch):
     assert_equal_to_backfill(spark, new_job(), clicks)
 
 
+def test_a_group_of_users_answers_in_one_row(spark, monkeypatch):
+    """Every row that a state function returns costs Spark an empty state besides."""
+    judges = []
+
+    def judged(judge, schema, *_):
+        judges.append(judge)
+        return spark.createDataFrame([], schema)
+
+    monkeypatch.setattr(admission, "by_user_group", lambda events: SimpleNamespace(applyInPandasWithState=judged))
+    admission.admission_changes(ads.parse_lines(spark.createDataFrame([], ADS_LOG)), spark.createDataFrame([], BLACKLIST), 3)
+    clicks = pd.DataFrame({"user_id": ["1", "2"] * 3, "batch": range(6), "click": [f"0 {i} {MILLIS} east town 9" for i in range(6)]})
+    found = list(judges[0]((0,), iter([clicks]), SimpleNamespace(exists=False, update=lambda state: None)))
+    assert [len(frame) for frame in found] == [1]
+    assert len(found[0].iloc[0, 0]) == 8  # six clicks and two bans
+
+
 def test_a_lagging_partition_loses_no_click_and_moves_no_ban(spark, topic, new_job):
     """Partition 1 delivers clicks of seconds 1, 50 and 60 after partition 0 delivered two of second 100."""
     ahead = [click(0, 100), click(1, 101)]
