@@ -128,3 +128,9 @@ def test_closed_form_equals_batch_loop(spark):
         for r in ads.admitted_clicks(ads.replay_admission(ads.parse_ads_log(log), listed, 9)).collect()
     }
     assert got == _brute_force(records, {"5"}, 9)
+
+
+def test_a_line_is_split_once(spark):
+    log = spark.createDataFrame([], ADS_LOG)
+    for found in (ads.parse_lines(log), ads.reject_lines(log)):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
