@@ -100,6 +100,19 @@ def test_a_group_of_users_answers_in_one_row(spark, monkeypatch):
     assert len(found[0].iloc[0, 0]) == 8  # six clicks and two bans
 
 
+def test_counters_need_no_state_and_a_retry_adds_nothing(spark, topic, new_job, monkeypatch):
+    """A counter per user, ad and day would fill the memory; only admission and the totals keep state."""
+    finish, queries = sinks.finish, []
+    monkeypatch.setattr(sinks, "finish", lambda started: finish(queries.extend(started) or started))
+    topic([click(i, i, user=str(i % 4)) for i in range(9)], new_job().run_available)
+    assert [bool(q.recentProgress[0]["stateOperators"]) for q in queries] == [True, False, False, True, False]
+    job, day = new_job(), START.date()
+    expected = [(day, "0", "9", 3), (day, "1", "9", 2), (day, "2", "9", 2), (day, "3", "9", 2)]
+    assert rows(job.counters()) == expected
+    job._add_to_counters(job.changes().where("change != 'banned'"), 0)
+    assert rows(job.counters()) == expected
+
+
 def test_a_lagging_partition_loses_no_click_and_moves_no_ban(spark, topic, new_job):
     """Partition 1 delivers clicks of seconds 1, 50 and 60 after partition 0 delivered two of second 100."""
     ahead = [click(0, 100), click(1, 101)]
